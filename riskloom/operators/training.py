@@ -101,7 +101,8 @@ def scaler_stage(train: DataFrame, features: Sequence[str]) -> SQLTransformer:
 
 
 def assembler_stage(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"{c}__z" for c in features], outputCol="features", handleInvalid="error")
+    # "keep" lets rejected scoring requests (missing features) pass as NaN; their scores are masked.
+    return VectorAssembler(inputCols=[f"{c}__z" for c in features], outputCol="features", handleInvalid="keep")
 
 
 def positive_probability(scored: DataFrame) -> DataFrame:
