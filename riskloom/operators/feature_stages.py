@@ -70,7 +70,7 @@ class FeatureStages:
             woe.save(f"{save_to}/woe")
             woe = WoeEncoderModel.load(spark, f"{save_to}/woe")
         encoded = woe.transform(imputer.transform(cls._prepare(aggregates.transform(df), time_col)))
-        scaler = StandardScaler(FEATURE_COLUMNS).fit(encoded)
+        scaler = StandardScaler([c for c in FEATURE_COLUMNS if c in encoded.columns]).fit(encoded)
         stages = cls(aggregates, imputer, woe, scaler, time_col)
         if save_to:
             scaler.save(f"{save_to}/scaler", spark)
@@ -83,7 +83,8 @@ class FeatureStages:
         x = self._prepare(x, self.time_col)
         x = self.woe.transform(self.imputer.transform(x))
         x = self.scaler.transform(x)
-        return x.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS], *keep)
+        present = [c for c in FEATURE_COLUMNS if c in x.columns]
+        return x.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in present], *keep)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStages":

@@ -26,7 +26,8 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV files with a header line into ``path``, replacing what the folder held.
 
     Fields with a comma, quote or line break are quoted and inner quotes
-    doubled; missing values are empty fields. Returns one row with
+    doubled; text keeps its leading and trailing spaces; missing values are
+    empty fields. Returns one row with
     ``rows_written``, counted by an observation of the write itself.
     """
     text = df.select(*[_plain_number(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
@@ -35,6 +36,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     (observed.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "").option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     rows = obs.get["rows"]
     return df.sparkSession.createDataFrame([(int(rows),)], "rows_written bigint")
