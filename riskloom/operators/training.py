@@ -142,27 +142,33 @@ def _auc_of(scored: DataFrame) -> float | None:
     return roc_auc(positive_probability(scored), "label", "_p1").first()["roc_auc"]
 
 
-def _gbt_prefix_aucs(model, held_out: DataFrame, counts: Sequence[int]) -> dict[int, float | None]:
-    """AUC of the first ``n`` trees of a fitted GBT model for each n in ``counts``.
+def gbt_prefix_model(model, n: int):
+    """The boosted model made of the first ``n`` trees (and weights) of a fitted one.
 
-    Boosting without subsampling is deterministic, so the first n trees of a
-    larger model are exactly the n-tree model; the margin sum of the first n
-    trees orders rows as that model's probability does.
+    Boosting without subsampling is deterministic, so this is exactly the
+    model a fit with ``n`` iterations returns; it is built with the public
+    (uid, trees, weights) constructor of MLlib's GBT model.
     """
-    x = held_out
-    trees = list(model.trees)[: max(counts)]
-    weights = list(model.treeWeights)
-    for i, tree in enumerate(trees):
-        x = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(x)
-    margins = []
-    for n in counts:
-        m = None
-        for i in range(n):
-            term = F.col(f"_t{i}") * F.lit(float(weights[i]))
-            m = term if m is None else m + term
-        margins.append(F.struct(F.lit(n).alias("_n"), m.alias("_margin")))
-    long = x.select("label", F.explode(F.array(*margins)).alias("_m")).select("label", "_m._n", "_m._margin")
-    return {r["_n"]: r["roc_auc"] for r in roc_auc(long, "label", "_margin", by=["_n"]).collect()}
+    from pyspark import SparkContext
+    from pyspark.ml.classification import GBTClassificationModel
+
+    sc = SparkContext._active_spark_context
+    jvm, gateway = sc._jvm, sc._gateway
+    fitted = model._java_obj
+    trees, weights = fitted.trees(), fitted.treeWeights()
+    jtrees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    jweights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        jtrees[i] = trees[i]
+        jweights[i] = float(weights[i])
+    java_model = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{fitted.uid()}_first{n}", jtrees, jweights)
+    return GBTClassificationModel(java_model)
+
+
+def _gbt_prefix_aucs(model, held_out: DataFrame, counts: Sequence[int]) -> dict[int, float | None]:
+    """Held-out AUC of the first ``n`` trees of a fitted GBT model, for each n in ``counts``."""
+    return {n: _auc_of(gbt_prefix_model(model, n).transform(held_out)) for n in counts}
 
 
 def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds: int = 5, seed: int = 42,
