@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,16 +27,16 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
     Fields with a comma, quote or line break are quoted and inner quotes
     doubled; text keeps its leading and trailing spaces; missing values are
-    empty fields. Returns one row with
-    ``rows_written``, counted by an observation of the write itself.
+    empty fields. Returns one row with ``rows_written``, counted from the
+    written files.
     """
     text = df.select(*[_plain_number(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-    obs = Observation("export_csv")
-    observed = text.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode("overwrite")
+    (text.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "").option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-    rows = obs.get["rows"]
-    return df.sparkSession.createDataFrame([(int(rows),)], "rows_written bigint")
+    schema = ", ".join(f"`{c}` string" for c in df.columns)
+    written = (df.sparkSession.read.schema(schema).option("header", True).option("multiLine", True)
+               .option("quote", '"').option("escape", '"').csv(path))
+    return written.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
