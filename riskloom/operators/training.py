@@ -171,19 +171,12 @@ def _gbt_prefix_aucs(model, held_out: DataFrame, counts: Sequence[int]) -> dict[
     return {n: _auc_of(gbt_prefix_model(model, n).transform(held_out)) for n in counts}
 
 
-def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds: int = 5, seed: int = 42,
-                   parallelism: int = 16, cache: dict | None = None) -> list[float]:
-    """Mean held-out-fold AUC of each parameter point; fits run concurrently from driver threads.
+def _cv_key(name: str, p: dict, k: int):
+    return (name, tuple(sorted(p.items())), k)
 
-    ``cache`` (keyed by model, parameters and fold) lets several searches over
-    the same folds share fits. Gradient-boosting points that differ only in
-    the number of trees share one fit of the largest size (see ``_gbt_prefix_aucs``).
-    """
-    cache = {} if cache is None else cache
-
-    def ckey(p: dict, k: int):
-        return (name, tuple(sorted(p.items())), k)
 
+def _cv_jobs(data: TrainingData, name: str, points: Sequence[dict], folds: int, seed: int, cache: dict) -> list:
+    """Fit-and-score tasks still missing from ``cache``; each returns [(cache key, auc)]."""
     groups: dict = {}
     for p in points:
         if name == "gradient_boosting":
@@ -194,29 +187,55 @@ def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds:
     jobs = []
     for members in groups.values():
         for k in range(1, folds + 1):
-            todo = [p for p in members if ckey(p, k) not in cache]
-            if todo:
-                jobs.append((todo, k))
-
-    def run(job):
-        todo, k = job
-        train = data.train.where(F.col("fold") != k)
-        held = data.train.where(F.col("fold") == k)
-        n = data.n_train - data.fold_sizes.get(k, 0)
-        if name == "gradient_boosting":
-            biggest = max(todo, key=lambda p: int(p.get("n_estimators", 100)))
-            model = make_classifier(name, biggest, n, seed).fit(train)
-            aucs = _gbt_prefix_aucs(model, held, sorted({int(p.get("n_estimators", 100)) for p in todo}))
-            return [(ckey(p, k), aucs[int(p.get("n_estimators", 100))]) for p in todo]
-        return [(ckey(p, k), _auc_of(make_classifier(name, p, n, seed).fit(train).transform(held))) for p in todo]
-
+            todo = [p for p in members if _cv_key(name, p, k) not in cache]
+            if not todo:
+                continue
+
+            def run(todo=todo, k=k):
+                train = data.train.where(F.col("fold") != k)
+                held = data.train.where(F.col("fold") == k)
+                n = data.n_train - data.fold_sizes.get(k, 0)
+                if name == "gradient_boosting":
+                    biggest = max(todo, key=lambda p: int(p.get("n_estimators", 100)))
+                    model = make_classifier(name, biggest, n, seed).fit(train)
+                    aucs = _gbt_prefix_aucs(model, held, sorted({int(p.get("n_estimators", 100)) for p in todo}))
+                    return [(_cv_key(name, p, k), aucs[int(p.get("n_estimators", 100))]) for p in todo]
+                return [(_cv_key(name, p, k), _auc_of(make_classifier(name, p, n, seed).fit(train).transform(held)))
+                        for p in todo]
+
+            cost = max(int(p.get("n_estimators", 1)) for p in todo) * (10 if name == "gradient_boosting" else 1)
+            jobs.append((cost, run))
+    return jobs
+
+
+def cross_validate_all(data: TrainingData, searches: Sequence[tuple[str, Sequence[dict]]], folds: int = 5,
+                       seed: int = 42, parallelism: int = 16, cache: dict | None = None) -> dict:
+    """Run the fold fits of several searches in one pool of driver threads, longest first,
+    so short fits fill the gaps of long ones; results land in ``cache``."""
+    cache = {} if cache is None else cache
+    jobs = []
+    for name, points in searches:
+        jobs += _cv_jobs(data, name, points, folds, seed, cache)
+    jobs.sort(key=lambda j: -j[0])
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for results in pool.map(run, jobs):
+        for results in pool.map(lambda j: j[1](), jobs):
             for ck, auc in results:
                 cache[ck] = auc
+    return cache
+
+
+def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds: int = 5, seed: int = 42,
+                   parallelism: int = 16, cache: dict | None = None) -> list[float]:
+    """Mean held-out-fold AUC of each parameter point; fits run concurrently from driver threads.
+
+    ``cache`` (keyed by model, parameters and fold) lets several searches over
+    the same folds share fits. Gradient-boosting points that differ only in
+    the number of trees share one fit of the largest size (see ``gbt_prefix_model``).
+    """
+    cache = cross_validate_all(data, [(name, points)], folds, seed, parallelism, cache)
     out = []
     for p in points:
-        vals = [cache[ckey(p, k)] for k in range(1, folds + 1)]
+        vals = [cache[_cv_key(name, p, k)] for k in range(1, folds + 1)]
         vals = [v for v in vals if v is not None]
         out.append(sum(vals) / len(vals) if vals else None)
     return out

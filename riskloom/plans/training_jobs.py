@@ -6,6 +6,8 @@ cross-validation results, so the 18 grid points x 5 folds are fitted once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,13 +92,17 @@ def trained_models(spark: SparkSession, data_dir: str) -> dict:
     def build():
         data = training_data(spark, data_dir)
         registry = tr.ModelRegistry(spark, ws.path("models"))
+        searches = [(name, tr.grid_points(tr.PARAM_GRIDS[name])) for name in tr.MODEL_NAMES]
+        tr.cross_validate_all(data, searches, FOLDS, SEED, cache=_cv_cache(spark, data_dir))
+        winners = {name: _winner(points, _search(spark, data_dir, name, points)) for name, points in searches}
+        with ThreadPoolExecutor(max_workers=len(winners)) as pool:
+            models = dict(zip(winners, pool.map(
+                lambda n: fitted_on_train(spark, data_dir, n, winners[n]), list(winners))))
         results = {}
         for name in tr.MODEL_NAMES:
-            points = tr.grid_points(tr.PARAM_GRIDS[name])
-            params = _winner(points, _search(spark, data_dir, name, points))
-            model = fitted_on_train(spark, data_dir, name, params)
+            model = models[name]
             registry.save(name, model)
-            results[name] = {"params": params, "metrics": tr.evaluate(model.stages[-1], data), "model": model}
+            results[name] = {"params": winners[name], "metrics": tr.evaluate(model.stages[-1], data), "model": model}
         best = None
         for name in tr.MODEL_NAMES:
             auc = results[name]["metrics"]["roc_auc"]
