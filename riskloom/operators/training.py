@@ -28,6 +28,7 @@ from riskloom.operators.metrics import classification_metrics, roc_auc
 MODEL_NAMES = ["logistic_regression", "random_forest", "gradient_boosting"]
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands for "unlimited"
 ROWS_PER_PARTITION = 100_000  # rows per partition of the cached training data
+GBT_CHECKPOINT_INTERVAL = 25  # boosting iterations between lineage checkpoints (needs spark.checkpoint.dir)
 
 # Hyperparameter grids per model: lists of values per parameter, in search order.
 PARAM_GRIDS = {
@@ -68,9 +69,10 @@ def make_classifier(name: str, params: dict, n_rows: int, seed: int = 42, featur
         return RandomForestClassifier(numTrees=int(params.get("n_estimators", 100)),
                                       maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
                                       featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-                                      seed=seed, **common)
+                                      seed=seed, cacheNodeIds=True, maxMemoryInMB=1024, **common)
     return GBTClassifier(maxIter=int(params.get("n_estimators", 100)), stepSize=float(params.get("learning_rate", 0.1)),
-                         maxDepth=int(params.get("max_depth", 3)), lossType="logistic", seed=seed, **common)
+                         maxDepth=int(params.get("max_depth", 3)), lossType="logistic", seed=seed,
+                         checkpointInterval=GBT_CHECKPOINT_INTERVAL, **common)
 
 
 def grid_points(grid: dict) -> list[dict]:
