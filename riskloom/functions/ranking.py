@@ -67,11 +67,15 @@ def ordered_positions(df: DataFrame, value: str, *, by: Sequence[str] = (), weig
 
     (value, *tiebreak) must be unique within a group, as in a value-count table.
     ``bucket`` may supply an order-preserving range column (e.g. a hash prefix);
-    otherwise one is derived from approximate quantile bounds.
+    otherwise one is derived from approximate quantile bounds, after the input
+    is checkpointed (``spark.checkpoint.dir`` must be set).
     """
     by = list(by)
     w = F.col(weight) if weight else F.lit(1)
     if bucket is None:
+        # The input is read three times (bounds, range totals, windows); a reliable
+        # checkpoint in the shared checkpoint folder stores it once and cuts its lineage.
+        df = df.checkpoint(eager=True)
         bucket = range_bucket(df, value, by, num_buckets)
     bucketed = df.withColumn("_bucket", bucket)
     totals = bucketed.groupBy(*by, "_bucket").agg(F.sum(w).alias("_bucket_weight"))
