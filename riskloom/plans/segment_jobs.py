@@ -15,8 +15,8 @@ from riskloom.plans.sqltext import value_sql
 from riskloom.session import Workspace
 from riskloom.sources.tables import read_transactions
 
-# Fixed reference centroids in (Recency_z, Frequency_z, Monetary_z) space, clusters 0, 1, 2.
-REFERENCE_CENTROIDS = [(-0.5, -0.1, -0.1), (1.5, -0.2, -0.2), (-1.0, 5.0, 5.0)]
+# Fixed centroids in (Recency_z, Frequency_z, Monetary_z) space, clusters 0, 1, 2.
+FIXED_CENTROIDS = [(-0.5, -0.1, -0.1), (1.5, -0.2, -0.2), (-1.0, 5.0, 5.0)]
 KMEANS_K, KMEANS_SEED, KMEANS_STARTS, KMEANS_MAX_ITER = 3, 42, 10, 300
 
 
@@ -65,7 +65,7 @@ def _z_sql(rfm_cte: str = "r") -> str:
 
 def _assign_sql() -> str:
     dists = []
-    for i, c in enumerate(REFERENCE_CENTROIDS):
+    for i, c in enumerate(FIXED_CENTROIDS):
         d = " + ".join(f"({n}_z - ({v})) * ({n}_z - ({v}))" for n, v in zip(["Recency", "Frequency", "Monetary"], c))
         dists.append(f"{{'distance': {d}, 'Cluster': {i}}}")
     return (f"SELECT CustomerId, Recency, Frequency, Monetary, CAST(b.Cluster AS INTEGER) AS Cluster, b.distance AS distance "
@@ -73,8 +73,8 @@ def _assign_sql() -> str:
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer assigned to the nearest fixed reference centroid in standardised RFM space."""
-    return sg.assign_segments(rf.rfm_metrics(read_transactions(spark, data_dir)), REFERENCE_CENTROIDS)
+    """Each customer assigned to the nearest fixed centroid in standardised RFM space."""
+    return sg.assign_segments(rf.rfm_metrics(read_transactions(spark, data_dir)), FIXED_CENTROIDS)
 
 
 _ASSIGNED = f"WITH r AS ({_rfm_sql()}), z AS ({_z_sql()}), a AS ({_assign_sql()})"
@@ -83,12 +83,12 @@ ASSIGN_SEGMENTS_SQL = f"{_ASSIGNED} SELECT CustomerId, Cluster, distance FROM a"
 
 def _profile_parts(spark: SparkSession, data_dir: str):
     rfm = rf.rfm_metrics(read_transactions(spark, data_dir))
-    assigned = sg.assign_segments(rfm, REFERENCE_CENTROIDS)
+    assigned = sg.assign_segments(rfm, FIXED_CENTROIDS)
     return rfm, assigned, sg.segment_profile(assigned, rfm)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, mean frequency and monetary value of each reference segment; the least engaged is high risk."""
+    """Size, mean frequency and monetary value of each fixed-centroid segment; the least engaged is high risk."""
     return _profile_parts(spark, data_dir)[2]
 
 
@@ -104,7 +104,7 @@ SEGMENT_PROFILE_SQL = f"{_PROFILE} SELECT Cluster, customers, mean_frequency, me
 
 
 def risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: RFM values, reference segment and its high/low risk label."""
+    """Per customer: RFM values, fixed-centroid segment and its high/low risk label."""
     rfm, assigned, profile = _profile_parts(spark, data_dir)
     return sg.risk_labels(assigned, rfm, profile)
 
