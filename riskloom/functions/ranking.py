@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import shared_folder
+
 DEFAULT_BUCKETS = 128
 
 
@@ -75,6 +77,7 @@ def ordered_positions(df: DataFrame, value: str, *, by: Sequence[str] = (), weig
     if bucket is None:
         # The input is read three times (bounds, range totals, windows); a reliable
         # checkpoint in the shared checkpoint folder stores it once and cuts its lineage.
+        shared_folder(df.sparkSession)  # where checkpoints go
         df = df.checkpoint(eager=True)
         bucket = range_bucket(df, value, by, num_buckets)
     bucketed = df.withColumn("_bucket", bucket)

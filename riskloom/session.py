@@ -24,16 +24,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints, intermediate tables and fitted stages.
 
-    Jobs write intermediate tables and fitted stages below it, so the folder
-    must be on storage every executor can reach.
+    It must be on storage every executor can reach: the one that
+    ``spark.checkpoint.dir`` names or, where that is unset, a folder below
+    ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return folder.rstrip("/")
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 _RUN_ID = uuid.uuid4().hex[:12]

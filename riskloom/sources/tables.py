@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from riskloom.session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,7 +14,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table, in a session that runs with the settings the jobs are designed for."""
+    return configure(spark).read.parquet(table_path(data_dir, name))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
