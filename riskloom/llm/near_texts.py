@@ -4,8 +4,10 @@ Two sets can only be similar if they share one of the first shingles of each, in
 an order that puts common shingles last (prefix filter). The first shingles make
 inverted lists. Two relations between sets keep the work on long lists small:
 
-* Each set is first compared with the one set that starts most of its lists.
-  This joins most near copies, and lists within one group need no more work.
+* Each list has a centre, the set with the largest share of first shingles in
+  common with others; that is mostly the text that near copies were made from.
+  Each set is first compared with the centre of most of its lists. This joins
+  most near copies, and lists within one group need no more work.
 * The rest of each list is cut into blocks by the shingles' position in their
   sets. Position and size bound the overlap, so most pairs of blocks are skipped.
 * What a set shares with its first partner bounds what it shares with that
@@ -33,23 +35,39 @@ BLOCK = 512
 MOST_BROADCAST = 2_000_000
 
 
-@functools.lru_cache(maxsize=500_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
+_RANDOM = np.random.default_rng(5)
+_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)])
+_BYTES = _RANDOM.integers(1, 1 << 64, 256, np.uint64)[_LOWER]
+_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+_BASE = 0x9E3779B97F4A7C15
+
+
+@functools.lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    powers = [np.cumprod(np.full(size, x, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64))]
+    return powers[0], powers[1]
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles; a text with fewer words is one shingle.
 
-    Words are parts between ASCII white space, with A to Z in lower case.
+    Words are parts between ASCII white space, with A to Z in lower case. A word's
+    hash is a polynomial of its bytes, taken from running sums over the text.
     """
-    words = np.fromiter(map(_word_hash, (text or "").encode().lower().split()), np.uint64)
-    if not len(words):
-        return words
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    powers, inverses = _powers(1 << max(14, len(data).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * powers[: len(data)])])
+    words = (sums[ends] - sums[starts]) * inverses[starts]
+    words ^= words >> np.uint64(31)
     n = max(1, len(words) - width + 1)
     out = np.full(n, min(width, len(words)), np.uint64)
     for i in range(min(width, len(words))):
-        out = (out ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ words[i : i + n]) * np.uint64(_BASE)
         out ^= out >> np.uint64(29)
     return np.unique(out)
 
@@ -59,12 +77,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << COUNTER_BITS, np.uint32)
     names = ["doc_id", "n", "set", "slice", "counts"]
     for batch in batches:
-        sizes, digests = [], []
+        sizes, digests, places = [], [], [np.empty(0, np.int64)]
         for text in batch.column(1):
             found = shingles(text.as_py())
-            np.add.at(counts, (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+            places.append((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64))
             sizes.append(len(found))
             digests.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
+        counts += np.bincount(np.concatenate(places), minlength=len(counts)).astype(np.uint32)
         nothing = pa.nulls(len(sizes))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), nothing.cast(pa.int32()), nothing.cast(pa.binary())], names=names)
     parts = [x.tobytes() for x in np.split(counts, COUNTER_SLICES)]
@@ -80,9 +99,9 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array([np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in total.values()], pa.binary())], names=["slice", "counts"])
 
 
-def _ratio_test(percent: int):
-    """Overlap that two sets of sizes a and b need, as a column or an array."""
-    return lambda a, b: ((a + b) * percent + 99 + percent) // (100 + percent)
+def _needed(percent: int):
+    """The least overlap of two similar sets of sizes a and b, less than one too high before it is rounded down."""
+    return lambda a, b: ((a + b) * percent + 99 + percent) / (100 + percent)
 
 
 def near_text_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,13 +137,17 @@ def near_text_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     listed = docs.select("text").mapInArrow(prefixes, "shingle long, set long, n int, pos int")
     listed = listed.groupBy("shingle", "set").agg(F.first("n").alias("n"), F.first("pos").alias("pos"))
-    firsts = "first(set) over (partition by shingle order by n, set)"
-    after = "lead(set) over (partition by shingle order by n, set)"
-    listed = listed.select("*", F.expr(firsts).alias("first"), F.expr(after).alias("after")).where("first != set or after is not null")
-    listed = stored(listed.drop("after"), "lists")
-
+    ends = [F.expr(f"{f}(set) over (partition by shingle order by set)") for f in ("lag", "lead")]
+    listed = listed.select("*", F.coalesce(*ends).alias("other")).where("other is not null").drop("other")
+    listed = stored(listed, "lists")  # of lists with two sets at least
+
+    met = listed.groupBy("set").agg((F.count("*") / (F.first("n") * (100 - percent) + 100)).alias("share"))
+    centres = listed.join(met, "set").groupBy("shingle").agg(F.max_by(F.struct("set", "n", "pos"), F.struct("share", "set")).alias("centre"))
+    possible = F.least(F.expr("n - pos"), F.expr("centre.n - centre.pos")) >= F.floor(_needed(percent)(F.col("n"), F.col("centre.n")))
+    partners = listed.join(centres, "shingle").where((F.col("centre.set") != F.col("set")) & possible)
+    partners = partners.groupBy("set", F.col("centre.set").alias("centre")).agg(F.count("*").alias("k"))
+    partners = partners.groupBy("set").agg(F.max_by("centre", F.struct("k", "centre")).alias("first"))
     similar = F.expr(f"100 * overlap >= {percent} * (n_a + n_b - overlap)")
-    partners = listed.where("first != set").groupBy("set", "first").agg(F.count("*").alias("k")).groupBy("set").agg(F.max_by("first", F.struct("k", "first")).alias("first"))
     known = stored(_overlaps(partners.select(F.col("set").alias("a"), F.col("first").alias("b")), sets, docs), "partners")
     links = known.where(similar).select("a", "b")
     more = _remaining(listed, components(links), known, percent)
@@ -145,7 +168,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = stored(sets.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "wanted")
     texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "doc_id").select("set", "text")
     texts = stored(texts, "texts")
-    paired = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
+    paired = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = functools.lru_cache(maxsize=256)(shingles)
@@ -160,6 +183,12 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return paired.mapInArrow(compare, "a long, b long, n_a long, n_b long, overlap long")
 
 
+def _flat(lists: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The fields of all entries of a row of lists, and where each list starts and how long it is."""
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    return [f.to_numpy().astype(np.int64) for f in lists.flatten().flatten()], np.cumsum(sizes) - sizes, sizes
+
+
 def _remaining(listed: DataFrame, groups: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups that may still be similar, with the overlap they need and bounds of the one they have."""
     of = groups.toDF("set", "group")
@@ -168,7 +197,7 @@ def _remaining(listed: DataFrame, groups: DataFrame, known: DataFrame, percent:
     mixed = entries.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low != high")
     entries = entries.join(mixed.select("shingle", "size"), "shingle")
     slice_of = F.expr(f"pmod(xxhash64(set), size div {BLOCK} + 1)")
-    blocks = entries.groupBy("shingle", F.expr("pos div 16").alias("place"), slice_of.alias("slice")).agg(
+    blocks = entries.groupBy("shingle", F.expr(f"if(size > {BLOCK}, pos div 16, 0)").alias("place"), slice_of.alias("slice")).agg(
         F.collect_list(F.struct("set", "n", "pos", "group")).alias("entries"),  # about BLOCK at most, by the slices
         F.max(F.col("n") - F.col("pos")).alias("left"), F.min("n").alias("least"), F.max("n").alias("most"),
     )
@@ -177,16 +206,25 @@ def _remaining(listed: DataFrame, groups: DataFrame, known: DataFrame, percent:
     ordered = F.expr("(a.place, a.slice) <= (b.place, b.slice)")
     reachable = F.expr(f"least(a.left, b.left) * {100 + percent} >= {percent} * (a.least + b.least) and 100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ordered & reachable)
-    met = met.select(F.expr("a.entries").alias("x"), F.expr("b.entries").alias("y"))
-    need = _ratio_test(percent)
+    met = met.select(F.expr("a.entries").alias("x"), F.expr("b.entries").alias("y"), F.expr("a.place = b.place and a.slice = b.slice").alias("same"))
+    need = lambda a, b: np.floor(_needed(percent)(a, b)).astype(np.int64)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for x, y in zip(batch.column(0), batch.column(1), strict=True):
-                (s, n, p, g), (t, m, q, h) = ([f.to_numpy().astype(np.int64) for f in side.values.flatten()] for side in (x, y))
-                fits = (g[:, None] != h) & (np.minimum((n - p)[:, None], m - q) >= need(n[:, None], m))
-                i, j = np.nonzero(fits)
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (np.minimum(s[i], t[j]), np.maximum(s[i], t[j]), need(n[i], m[j]))], names=["a", "b", "need"])
+            (x, x_starts, x_sizes), (y, y_starts, y_sizes) = map(_flat, batch.columns[:2])
+            same = batch.column(2).to_numpy(zero_copy_only=False)
+            shapes = np.stack([x_sizes, y_sizes, same], axis=1)
+            for width, height, one in np.unique(shapes, axis=0):  # blocks of one size are compared together
+                rows = np.flatnonzero((shapes == (width, height, one)).all(axis=1))
+                for part in np.array_split(rows, len(rows) * width * height // 4_000_000 + 1):
+                    s, n, p, g = (f[x_starts[part][:, None] + np.arange(width)][:, :, None] for f in x)
+                    t, m, q, h = (f[y_starts[part][:, None] + np.arange(height)][:, None, :] for f in y)
+                    fits = (g != h) & (np.minimum(n - p, m - q) >= need(n, m))
+                    if one:
+                        fits = np.triu(fits)
+                    of, i, j = np.nonzero(fits)
+                    s, n, t, m = s[of, i, 0], n[of, i, 0], t[of, 0, j], m[of, 0, j]
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in (np.minimum(s, t), np.maximum(s, t), need(n, m))], names=["a", "b", "need"])
 
     pairs = met.mapInArrow(compare, "a long, b long, need long").distinct()
     partner = known.select(F.col("a").alias("set"), F.col("b").alias("hub"), F.col("n_a").alias("n"), F.col("n_b").alias("n_hub"), "overlap")
