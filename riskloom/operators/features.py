@@ -4,8 +4,7 @@ weight of evidence and standard scaling.
 Each learning stage is an estimator (``fit(df) -> model``) and a model
 (``transform(df)``, ``save(path)``, ``load(spark, path)``), so it can be fitted
 once and applied unchanged to later batches and streams. Fitted scalars are
-inlined into plans as literals; small lookup tables become map literals after
-a size check; customer-sized tables stay DataFrames and are joined.
+inlined into plans as literals; lookup tables stay DataFrames and are joined.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from riskloom.functions.columns import event_time, present
 from riskloom.schema import AGGREGATE_COLUMNS, DATE_PART_COLUMNS, DROPPED_ID_COLUMNS
 from riskloom.sources.state import read_params, write_params, write_table
 
-# Lookup tables up to this many rows are inlined as map literals; larger ones are joined.
-MAX_INLINE_ROWS = 100_000
-
 
 # ---------------------------------------------------------------- aggregates
 
@@ -225,41 +221,8 @@ class WoeEncoderModel:
 
     def __init__(self, table: DataFrame, columns: Sequence[str]):
         self.table, self.columns = table, list(columns)
-        self._maps: dict | None = None
-
-    def _lookup(self) -> dict | None:
-        if self._maps is None:
-            n = self.table.count()
-            if n > MAX_INLINE_ROWS:
-                self._maps = {}
-                return None
-            maps: dict[str, dict] = {c: {} for c in self.columns}
-            for r in self.table.select("column_name", "value", "woe").collect():
-                maps.setdefault(r["column_name"], {})[r["value"]] = r["woe"]
-            self._maps = maps
-        return self._maps or None
 
     def transform(self, df: DataFrame) -> DataFrame:
-        maps = self._lookup()
-        if maps is None:
-            return self._transform_join(df)
-        repl = {}
-        for c in self.columns:
-            if c not in df.columns:
-                continue
-            m = maps.get(c, {})
-            null_woe = m.get(None, 0.0)
-            known = {k: v for k, v in m.items() if k is not None}
-            text = F.col(c).cast("string")
-            if known:
-                lookup = F.create_map(*[x for k, v in sorted(known.items()) for x in (F.lit(k), F.lit(float(v)))])
-                hit = F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
-            else:
-                hit = F.lit(0.0)
-            repl[c] = F.when(F.col(c).isNull(), F.lit(float(null_woe))).otherwise(hit).cast("double")
-        return df.withColumns(repl)
-
-    def _transform_join(self, df: DataFrame) -> DataFrame:
         out = df
         for c in self.columns:
             if c not in df.columns:
@@ -284,7 +247,7 @@ class WoeEncoderModel:
 
 def iv_bins(df: DataFrame, feature: str, target: str = "FraudResult") -> DataFrame:
     """Per non-NULL value of ``feature``: counts, class shares, WoE ln((g/G + 1e-10)/(b/B + 1e-10))
-    and IV term (g/G - b/B) * WoE. Shares, WoE and term are NULL when a class total is 0."""
+    and IV term (g/G - b/B) * WoE. Without rows of a class, its shares, WoE and term are NULL."""
     return _iv_long(df, [feature], target).where(F.col("feature") == feature).drop("feature")
 
 
@@ -297,9 +260,8 @@ def _iv_long(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     counts = counts.withColumn("good", F.col("total") - F.col("bad"))
     totals = counts.groupBy("feature").agg(F.sum("good").alias("_G"), F.sum("bad").alias("_B"))
     j = counts.join(F.broadcast(totals), "feature")
-    ok = (F.col("_G") > 0) & (F.col("_B") > 0)
-    dg = F.when(ok, F.col("good") / F.col("_G"))
-    db = F.when(ok, F.col("bad") / F.col("_B"))
+    dg = F.when(F.col("_G") > 0, F.col("good") / F.col("_G"))
+    db = F.when(F.col("_B") > 0, F.col("bad") / F.col("_B"))
     j = j.select("feature", "value", "total", "bad", "good", dg.alias("dist_good"), db.alias("dist_bad"))
     woe = F.log((F.col("dist_good") + F.lit(1e-10)) / (F.col("dist_bad") + F.lit(1e-10)))
     return j.withColumn("woe", woe).withColumn("iv_term", (F.col("dist_good") - F.col("dist_bad")) * F.col("woe"))

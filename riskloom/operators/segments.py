@@ -82,7 +82,7 @@ def fit_segments(rfm: DataFrame, k: int = 3, seed: int = 42, starts: int = 10, m
         z.select(*RFM_COLUMNS, *Z_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(i: int):
-            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features")
+            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features")
             model = km.fit(points)
             return i, model.summary.trainingCost, model
 

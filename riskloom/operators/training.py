@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -122,16 +123,16 @@ class TrainingData:
         self.assembler = assembler_stage(self.features)
         prep = self.assembler.transform(self.scaler.transform(table)).select(
             key, F.col(label).cast("double").alias("label"), part, fold, "features")
-        # Iterative learners run several jobs per tree or iteration; partitions are
-        # sized by row count so that small tables are not spread over idle tasks.
-        rows = table.count()
-        sc = table.sparkSession.sparkContext
-        parts = max(1, min(sc.defaultParallelism * 4, -(-rows // ROWS_PER_PARTITION)))
-        self.all = prep.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+        # Tree learners depend on partitions and on the order of rows, so both follow from the
+        # rows alone: the same data and seed give the same model on any cluster.
+        parts = max(1, -(-table.count() // ROWS_PER_PARTITION))
+        self.all = prep.repartition(parts, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.all.where(F.col(part) == "train")
         self.test = self.all.where(F.col(part) == "test")
         self.n_train = self.train.count()
-        self.fold_sizes = {r[fold]: r["n"] for r in self.train.groupBy(fold).agg(F.count(F.lit(1)).alias("n")).collect()}
+        folds = self.train.groupBy(fold).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("classes")).collect()
+        self.fold_sizes = {r[fold]: r["n"] for r in folds}
+        self.one_class_folds = {r[fold] for r in folds if r["classes"] < 2}
 
     def release(self) -> None:
         self.all.unpersist()
@@ -140,8 +141,9 @@ class TrainingData:
         return PipelineModel(stages=[self.scaler, self.assembler, fitted])
 
 
-def _auc_of(scored: DataFrame) -> float | None:
-    return roc_auc(positive_probability(scored), "label", "_p1").first()["roc_auc"]
+def _auc_of(scored: DataFrame) -> float:
+    """Exact area under the ROC curve; both classes must occur. One small job, for the many fold scores of a search."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0).evaluate(scored)
 
 
 def gbt_prefix_model(model, n: int):
@@ -196,6 +198,8 @@ def _cv_jobs(data: TrainingData, name: str, points: Sequence[dict], folds: int,
             def run(todo=todo, k=k):
                 train = data.train.where(F.col("fold") != k)
                 held = data.train.where(F.col("fold") == k)
+                if k in data.one_class_folds or k not in data.fold_sizes:
+                    return [(_cv_key(name, p, k), None) for p in todo]
                 n = data.n_train - data.fold_sizes.get(k, 0)
                 if name == "gradient_boosting":
                     biggest = max(todo, key=lambda p: int(p.get("n_estimators", 100)))

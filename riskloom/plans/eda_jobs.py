@@ -69,6 +69,16 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.category_counts(read_transactions(spark, data_dir))
 
 
+def skipped_category_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text columns with more than 30 distinct values, which the frequency tables leave out."""
+    return dist.category_frequencies(read_transactions(spark, data_dir))[1]
+
+
+SKIPPED_CATEGORY_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count FROM transactions HAVING count(DISTINCT {c}) > 30"
+    for c in STRINGS)
+
+
 CATEGORY_COUNTS_SQL = (
     "WITH long AS (" + " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, {c} AS value FROM transactions" for c in STRINGS)

@@ -209,8 +209,8 @@ def _iv_sql(feature_cols, source="transactions") -> str:
 WITH c AS (SELECT feature, value, count(*) AS total, count_if(FraudResult = 1) AS bad,
                   count(*) - count_if(FraudResult = 1) AS good FROM ({long}) GROUP BY feature, value),
 t AS (SELECT feature, sum(good) AS G, sum(bad) AS B FROM c GROUP BY feature),
-d AS (SELECT c.*, CASE WHEN t.G > 0 AND t.B > 0 THEN good / t.G END AS dist_good,
-             CASE WHEN t.G > 0 AND t.B > 0 THEN bad / t.B END AS dist_bad FROM c JOIN t ON c.feature = t.feature),
+d AS (SELECT c.*, CASE WHEN t.G > 0 THEN good / t.G END AS dist_good,
+             CASE WHEN t.B > 0 THEN bad / t.B END AS dist_bad FROM c JOIN t ON c.feature = t.feature),
 w AS (SELECT *, ln((dist_good + 1e-10) / (dist_bad + 1e-10)) AS woe FROM d)
 SELECT *, (dist_good - dist_bad) * woe AS iv_term FROM w"""
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import sampling as sp
 from riskloom.operators import training as tr
-from riskloom.plans.feature_jobs import built_features
-from riskloom.plans.segment_jobs import labelled_customers
+from riskloom.plans.eda_jobs import clean_transactions
+from riskloom.plans.feature_jobs import build_features, built_features
+from riskloom.plans.segment_jobs import label_customers, labelled_customers
 from riskloom.schema import FEATURE_COLUMNS
 from riskloom.session import Workspace
 
@@ -231,5 +232,11 @@ def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, build features, label customers, assemble the training table, train and compare."""
+    """Clean, build features, label customers, assemble the training table, train and compare.
+
+    Every step runs anew on the data as it is now, whatever earlier jobs have kept.
+    """
+    Workspace.renew(spark, data_dir)
+    for step in (clean_transactions, build_features, label_customers, assemble_training_set):
+        step(spark, data_dir)
     return train_models(spark, data_dir)

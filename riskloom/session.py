@@ -68,6 +68,12 @@ class Workspace:
             _WORKSPACES[key] = ws
         return ws
 
+    @classmethod
+    def renew(cls, spark: SparkSession, data_dir: str) -> "Workspace":
+        """Start over in a new folder, so that every step reads the data as it is now."""
+        _WORKSPACES.pop((spark.sparkContext.applicationId, os.path.abspath(data_dir)), None)
+        return cls.of(spark, data_dir)
+
     def once(self, step: str, build):
         """Run ``build()`` the first time ``step`` is asked for; reuse its result after."""
         if step not in self.done:
