@@ -7,10 +7,10 @@ likelier under the first model than under the second is taken for a secret.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +48,22 @@ def model_samples(docs: DataFrame, most: int = 2000, text_col: str = "text") ->
 def likelihood_ratios(samples: DataFrame) -> list[float]:
     """log(P(b after a | random) / P(b after a | word)) at position 128 a + b, each character as its ASCII code.
 
-    Strings are read in both cases, as identifiers come in both. Every pair
-    counts once more than it was seen, so new pairs don't decide alone.
+    Strings are read in both cases, as identifiers come in both. What follows a
+    rare character is estimated from how common each character is at all.
     """
     pairs = F.expr("transform(sequence(1, length(value) - 1), i -> ascii(substr(value, i, 1)) * 128 + ascii(substr(value, i + 1, 1)))")
     both = samples.where(~F.col("random")).withColumn("value", F.upper("value")).union(samples)
     both = both.where("length(value) > 1 and value rlike '^[\\\\x00-\\\\x7F]*$'")
     seen = both.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()  # at most 2 x 128 x 128 rows
-    counts = {True: [1.0] * 16384, False: [1.0] * 16384}
+    counts = {True: np.zeros((128, 128)), False: np.zeros((128, 128))}
     for r in seen:
-        counts[r["random"]][r["pair"]] += r["count"]
-    after = {k: [sum(n[a * 128 : a * 128 + 128]) for a in range(128)] for k, n in counts.items()}
-    return [math.log(counts[True][p] / after[True][p // 128]) - math.log(counts[False][p] / after[False][p // 128]) for p in range(16384)]
+        counts[r["random"]][divmod(r["pair"], 128)] = r["count"]
+
+    def log_after(n: np.ndarray) -> np.ndarray:
+        common = (n.sum(axis=0) + 1) / (n.sum() + 128)
+        return np.log((n + common) / (n.sum(axis=1, keepdims=True) + 1))
+
+    return (log_after(counts[True]) - log_after(counts[False])).ravel().tolist()
 
 
 def _spans(text: Column, found: Column, pattern: str, kind: int, keep) -> Column:
