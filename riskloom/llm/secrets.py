@@ -37,9 +37,10 @@ SPANS = "array<struct<start: int, end: int, kind: int>>"
 
 
 def model_samples(docs: DataFrame, most: int = 2000, text_col: str = "text") -> DataFrame:
-    """Labelled strings (``value``, ``random``): the words of at most ``most`` documents, and as many rows of digests in base 64 and hexadecimal."""
-    rows = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-    rows = rows.withColumn("key", F.sha2("text", 512)).orderBy("key").limit(most)
+    """Labelled strings (``value``, ``random``): the words of about ``most`` documents, chosen by hash, and digests of them in base 64 and hexadecimal."""
+    texts = docs.where(F.length(text_col) > 0)
+    chosen = F.pmod(F.xxhash64(text_col), F.lit(max(1, texts.count()))) < most
+    rows = texts.where(chosen).select(F.col(text_col).alias("text"), F.sha2(F.col(text_col).cast("binary"), 512).alias("key"))
     words = rows.select(F.explode(F.expr("regexp_extract_all(text, '[A-Za-z_]{3,}', 0)")).alias("value"), F.lit(False).alias("random"))
     digest = F.array(F.expr("base64(unhex(key))"), F.col("key"), F.upper("key"))
     return words.union(rows.select(F.explode(digest), F.lit(True)))

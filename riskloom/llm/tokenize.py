@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -16,6 +17,15 @@ from pyspark.sql import functions as F
 #: A single space between two words. Byte-level pre-tokenizers always start a new word there, so the parts
 #: of a text that is cut at these places have the same ids alone as in the whole text.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+WIDE_SPACE = re.compile(r"\s\s")
+
+
+def split_words(text: str) -> list[str]:
+    """Cut a text before the single spaces between its words."""
+    if WIDE_SPACE.search(text):
+        return WORD_START.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
 
 
 class WordCache:
@@ -34,10 +44,10 @@ class WordCache:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self.ids) > self.most:
             self.ids.clear()
-        ids, words = self.ids, WORD_START.split(text)
+        ids, words = self.ids, split_words(text)
         new = [w for w in dict.fromkeys(words) if w not in ids]
         for word, coded in zip(new, self.encode_words(new), strict=True):
-            ids[word] = np.asarray(coded, "<u4").tobytes()
+            ids[word] = struct.pack(f"<{len(coded)}I", *coded)
         out = b"".join([ids[w] for w in words])
         for word in new:
             if len(word) > self.longest:
