@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,52 +22,49 @@ BLOCK = 1000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """The fast Walsh-Hadamard transform of each row; the number of columns is a power of two."""
-    n = x.shape[1]
+    """The fast Walsh-Hadamard transform of each column; the number of rows is a power of two."""
+    n = len(x)
     step = 1
     while step < n:
-        x = x.reshape(len(x), n // (2 * step), 2, step)
-        x = np.stack([x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]], axis=2).reshape(-1, n)
+        x = x.reshape(n // (2 * step), 2, step, -1)
+        x = np.stack([x[:, 0] + x[:, 1], x[:, 0] - x[:, 1]], axis=1)
         step *= 2
-    return x / np.sqrt(n)
+    return x.reshape(n, -1) / np.sqrt(n)
 
 
 def bucket_codes(vectors: np.ndarray, tables: int, depth: int, seed: int) -> np.ndarray:
     """For each vector and table: its own bucket, then the ``depth`` buckets that it probes."""
     size = 1 << max(1, int(vectors.shape[1] - 1).bit_length())
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, depth, 3, size))
-    padded = np.zeros((len(vectors), size))
-    padded[:, : vectors.shape[1]] = vectors
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, depth, 3, size, 1))
     codes = np.zeros((len(vectors), tables, depth + 1), np.int64)
-    for t in range(tables):
-        for d in range(depth):
-            x = padded
-            for sign in signs[t, d]:
-                x = hadamard(x * sign)
-            top = np.argsort(-np.abs(x), axis=1)[:, :2]
-            hashes = 2 * top + (np.take_along_axis(x, top, axis=1) < 0)
-            for k in range(depth + 1):
-                codes[:, t, k] = codes[:, t, k] * 2 * size + hashes[:, int(k == d + 1)]
+    for start in range(0, len(vectors), BLOCK):
+        part = vectors[start : start + BLOCK]
+        padded = np.zeros((size, len(part)))
+        padded[: vectors.shape[1]] = part.T
+        column = np.arange(len(part))
+        for t in range(tables):
+            for d in range(depth):
+                x = padded
+                for sign in signs[t, d]:
+                    x = hadamard(x * sign)
+                far = np.abs(x)
+                first = far.argmax(axis=0)
+                far[first, column] = -1
+                second = far.argmax(axis=0)
+                hashes = [2 * top + (x[top, column] < 0) for top in (first, second)]
+                for k in range(depth + 1):
+                    own = codes[start : start + BLOCK, t, k]
+                    own *= 2 * size
+                    own += hashes[int(k == d + 1)]
     return codes
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 10, depth: int = 2, seed: int = 7, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
-
-    ``n_links`` counts the other vectors with a cosine of ``least`` or more that
-    meet in some table; a component's id is the smallest id that links reach, and
-    that vector is kept. Vectors that are null, empty or zero, or that hold nulls,
-    infinities or NaN, are linked with nothing, and so are vectors of different
-    lengths. Rows that repeat an id are one vector. More ``tables`` find more
-    pairs; more ``depth`` makes smaller buckets and suits larger tables.
-    """
-    vectors = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(tables: int, depth: int, seed: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_size: dict[int, list] = {}
             for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if vector.is_valid and len(vector) and not vector.values.null_count and vec_id is not None:
+                if vector.is_valid and len(vector) and not vector.values.null_count:
                     x = vector.values.to_numpy(zero_copy_only=False)
                     if np.isfinite(x).all() and (most := np.abs(x).max()) > 0:
                         x = x / most
@@ -76,58 +72,111 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 10, dept
             for size, rows in by_size.items():
                 units = np.array([r[1] for r in rows])
                 codes = bucket_codes(units, tables, depth, seed)
-                n = tables * (depth + 1)
-                repeat = lambda values: [v for v in values for _ in range(n)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat([r[0] for r in rows], n)),
-                        pa.array(np.full(len(rows) * n, size), pa.int32()),
-                        pa.array(np.tile(np.repeat(np.arange(tables), depth + 1), len(rows)), pa.int32()),
-                        pa.array(codes.ravel()),
-                        pa.array(np.tile(np.arange(depth + 1) == 0, len(rows) * tables)),
-                        pa.array(repeat(x.tobytes() for x in units), pa.binary()),
-                        pa.array(repeat(x.tobytes() for x in codes), pa.binary()),
-                    ],
-                    names=["vec_id", "size", "t", "bucket", "own", "unit", "codes"],
-                )
-
-    filed = vectors.dropDuplicates(["vec_id"]).mapInArrow(file, "vec_id long, size int, t int, bucket long, own boolean, unit binary, codes binary")
-    filed = stored(filed, "filed")
-    key = ["size", "t", "bucket"]
-    counts = filed.groupBy(key).agg(F.count("*").alias("n"), F.count_if("own").alias("n_own")).where("n > 1 and n_own > 0")
-    # a full bucket is cut into slices, and each pair of slices is one piece of work
-    met = filed.join(counts.select(*key, F.expr(f"n div {BLOCK} + 1").alias("slices")), key).withColumn("s", F.expr("pmod(xxhash64(vec_id), slices)"))
-    met = met.withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)"))).withColumn("x", F.least("s", "other")).withColumn("y", F.greatest("s", "other"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["s", "vec_id"], ignore_index=True)
-        ids, own, s, t = rows["vec_id"].to_numpy(), rows["own"].to_numpy(), rows["s"].to_numpy(), int(rows["t"].iloc[0])
-        units = np.frombuffer(b"".join(rows["unit"]), float).reshape(len(rows), -1)
-        codes = np.frombuffer(b"".join(rows["codes"]), np.int64).reshape(len(rows), tables, depth + 1)
-        linked = units @ units.T >= least
-        linked &= own[:, None] | own
-        linked &= (s[:, None] != s) | (rows["x"].iloc[0] == rows["y"].iloc[0])
-        i, j = np.nonzero(np.triu(linked, 1))
+                columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array(np.full(len(rows), size), pa.int32())]
+                columns += [pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (x.size // len(rows)), x.ravel()) for x in (units, codes)]
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "size", "unit", "codes"])
+
+    return hashed
+
+
+def _pairs_within(starts: np.ndarray, sizes: np.ndarray, units: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of the same group with a cosine of ``least`` or more; groups of one size are compared together."""
+    found = [np.empty((2, 0), np.int64)]
+    for size in np.unique(sizes[sizes > 1]):
+        groups = starts[sizes == size]
+        for part in np.array_split(groups, len(groups) * int(size) * (int(size) + units.shape[1]) // 4_000_000 + 1):
+            x = units[part[:, None] + np.arange(size)]
+            of, i, j = np.nonzero(np.triu(x @ x.transpose(0, 2, 1) >= least, 1))
+            found.append(np.stack([part[of] + i, part[of] + j]))
+    i, j = np.concatenate(found, axis=1)
+    return i, j
+
+
+def _compare(least: float, tables: int, depth: int):
+    """Link the members of each bucket; rows come sorted by bucket, and a bucket may go on in the next batch."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        ids, t, own, s, same = (rows[c].to_numpy() for c in ("vec_id", "t", "own", "s", "same"))
+        flat = lambda c: rows[c].combine_chunks().flatten().to_numpy()
+        edges = np.append(np.flatnonzero(_new_group(rows)), len(ids))
+        i, j = _pairs_within(edges[:-1], np.diff(edges), flat("unit").reshape(len(ids), -1), least)
+        meet = (own[i] | own[j]) & (same[i] | (s[i] != s[j]))
+        i, j = i[meet], j[meet]
+        i, j = np.where(ids[i] < ids[j], (i, j), (j, i))
         # count a pair in the first table where it meets, and there only in one bucket
+        codes = flat("codes").reshape(len(ids), tables, depth + 1)
         fresh = np.ones(len(i), bool)
-        for e in range(t + 1):
+        for e in range(tables):
             a, b = codes[i, e], codes[j, e]
             forth, back = (a == b[:, :1]).any(axis=1), (b == a[:, :1]).any(axis=1)
-            fresh &= ~(forth | back) if e < t else own[j] | ~forth
+            fresh &= np.where(e < t[i], ~(forth | back), (e > t[i]) | own[j] | ~forth)
         i, j = i[fresh], j[fresh]
-        root = np.arange(len(ids))
+        root = ids.copy()
         while True:
-            low = np.minimum(root[i], root[j])
             before = root.copy()
+            low = np.minimum(root[i], root[j])
             np.minimum.at(root, i, low)
             np.minimum.at(root, j, low)
-            root = root[root]
             if (root == before).all():
                 break
-        links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-        return pd.DataFrame({"vec_id": ids, "n": links, "root": ids[root]})[links > 0]
+        n = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        return pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (ids, n, root)], names=["vec_id", "n", "root"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([waiting, rows]) if waiting else rows
+            waiting = None
+            # the last bucket may not be complete, and vectors of one length are compared at a time
+            last = int(np.flatnonzero(_new_group(rows))[-1]) if rows.num_rows else 0
+            yield from map(links, _by_length(rows.slice(0, last)))
+            waiting = rows.slice(last)
+        if waiting:
+            yield from map(links, _by_length(waiting))
+
+    return compared
 
-    found = stored(met.groupBy(*key, "x", "y").applyInPandas(compare, "vec_id long, n long, root long"), "links")
+
+def _new_group(rows: pa.Table) -> np.ndarray:
+    """Whether each row is the first of its bucket's piece."""
+    keys = np.stack([rows[c].to_numpy().astype(np.int64) for c in GROUP], axis=1)
+    return np.concatenate([np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]).any(axis=1)])
+
+
+def _by_length(rows: pa.Table) -> Iterator[pa.Table]:
+    """Cut sorted rows where the length of their vectors changes."""
+    edges = [0, *(np.flatnonzero(np.diff(rows["size"].to_numpy())) + 1).tolist(), rows.num_rows]
+    yield from (rows.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
+
+
+GROUP = ["size", "t", "bucket", "x", "y"]
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 8, depth: int = 3, seed: int = 7, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
+
+    ``n_links`` counts the other vectors with a cosine of ``least`` or more that
+    meet in some table; a component's id is the smallest id that links reach, and
+    that vector is kept. Vectors that are null, empty or zero, or that hold nulls,
+    infinities or NaN, are linked with nothing, and so are vectors of different
+    lengths. Rows that repeat an id are one vector, the smallest of them. More
+    ``tables`` find more pairs; more ``depth`` makes smaller buckets and suits
+    larger tables.
+    """
+    vectors = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    unique = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    filed = stored(unique.mapInArrow(_hash(tables, depth, seed), "vec_id long, size int, unit array<double>, codes array<long>"), "filed")
+    key = ["size", "t", "bucket"]
+    entries = filed.select("vec_id", "size", F.posexplode("codes").alias("place", "bucket"))
+    entries = entries.select("vec_id", "size", F.expr(f"place div {depth + 1}").cast("int").alias("t"), "bucket", (F.col("place") % (depth + 1) == 0).alias("own"))
+    counts = entries.groupBy(key).agg(F.count("*").alias("n"), F.count_if("own").alias("n_own")).where("n > 1 and n_own > 0")
+    # a full bucket is cut into slices, and each pair of slices is one piece of work
+    met = entries.join(counts.select(*key, F.expr(f"n div {BLOCK} + 1").alias("slices")), key).withColumn("s", F.expr("pmod(xxhash64(vec_id), slices)"))
+    met = met.withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)"))).withColumn("x", F.least("s", "other")).withColumn("y", F.greatest("s", "other"))
+    met = met.drop("other", "slices").withColumn("same", F.expr("x = y")).join(filed.select("vec_id", "unit", "codes"), "vec_id")
+    met = met.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    found = stored(met.mapInArrow(_compare(least, tables, depth), "vec_id long, n long, root long"), "links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     joined = vectors.select("vec_id").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
