@@ -14,18 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A single space between two words. Byte-level pre-tokenizers always start a new word there, so the parts
-#: of a text that is cut at these places have the same ids alone as in the whole text.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
-WIDE_SPACE = re.compile(r"\s\s")
+#: A space before a word. Byte-level pre-tokenizers always start a new part there, whatever comes before, so the
+#: pieces of a text that is cut at these places have the same ids alone as in the whole text.
+WORD_START = re.compile(r"(?= \S)")
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text before the single spaces between its words."""
-    if WIDE_SPACE.search(text):
-        return WORD_START.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+def _open(word: str) -> bool:
+    """Whether white space or nothing follows the space that a word starts with, so that no cut is allowed before it."""
+    return word[:1] == " " and not word[1:2].strip()
 
 
 class WordCache:
@@ -44,13 +40,18 @@ class WordCache:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self.ids) > self.most:
             self.ids.clear()
-        ids, words = self.ids, split_words(text)
+        ids = self.ids
+        first, *rest = text.split(" ")
+        words = [first, *[" " + word for word in rest]]
         new = [w for w in dict.fromkeys(words) if w not in ids]
+        if any(map(_open, new)):  # such words are never kept, so they are always new
+            words = WORD_START.split(text)
+            new = [w for w in dict.fromkeys(words) if w not in ids]
         for word, coded in zip(new, self.encode_words(new), strict=True):
             ids[word] = struct.pack(f"<{len(coded)}I", *coded)
         out = b"".join([ids[w] for w in words])
         for word in new:
-            if len(word) > self.longest:
+            if len(word) > self.longest or _open(word):
                 del ids[word]
         return out
 
@@ -62,7 +63,19 @@ def _library_cache(tokenizer_json: bytes) -> WordCache:
 
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return WordCache(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        n_bytes[i] = len(token)  # byte-level vocabularies write each byte as one character
+
+    def encode_words(words: list[str]) -> list[Sequence[int]]:
+        """Encode the words in one call; their numbers of bytes tell whose the ids are."""
+        if not words:
+            return []
+        ids = tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
+        ends = np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum([len(w.encode()) for w in words]), "right").tolist()
+        return [ids[i:j] for i, j in zip([0, *ends], ends)]
+
+    return WordCache(encode_words)
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
