@@ -32,7 +32,7 @@ class WordCache:
     are never kept, which bounds a worker's memory.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], most: int = 400_000, longest: int = 64):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], most: int = 1_200_000, longest: int = 64):
         self.encode_words, self.most, self.longest = encode_words, most, longest
         self.ids: dict[str, bytes] = {}
 
