@@ -1,6 +1,7 @@
 """URL rules and near vectors, against plain versions of what they compute."""
 
 import numpy as np
+import pytest
 
 from riskloom.llm import near_vectors, url_rules
 from riskloom.llm.components import components
@@ -19,7 +20,9 @@ def test_longest_site_rule_wins(spark):
     assert (got[0].host, got[0].path) == ("www.example.org", "/en/12")
 
 
-def test_links_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 5])
+def test_links_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_vectors, "BLOCK", block)  # small blocks cut the buckets into slices
     random = np.random.default_rng(3)
     base = random.normal(size=(60, 48))
     vectors = np.concatenate([b + random.normal(size=(8, 48)) * 0.15 for b in base] + [base[:1]] * 3)
