@@ -25,6 +25,9 @@ from riskloom.llm.tokenize import WordCache
 #: Splits a text into pieces that are encoded separately: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: In longer pieces, all prefixes are worked out in order; in shorter ones only those that the last token leads to.
+LONG_PIECE = 200
+
 
 class Vocabulary:
     """Tokens with their ranks, and what follows from them: which tokens can stand side by side."""
@@ -69,19 +72,16 @@ class Vocabulary:
 
 
 class PrefixTable:
-    """The last token of every prefix of a piece."""
+    """The last token of every prefix of a piece, worked out when it is first needed."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b"", below: int = 1 << 62):
         self.vocabulary, self.below = vocabulary, below
-        self.data, self.last = b"", [-1]
-        self.append(data)
+        self.data, self.last = data, [-1, *[None] * len(data)]
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored for the earlier ones stays."""
-        start = len(self.data)
         self.data += data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last(end))
+        self.last += [None] * len(data)
 
     def replace(self, start: int, stop: int, data: bytes) -> None:
         """Put ``data`` in the place of the bytes from ``start`` to ``stop``.
@@ -89,32 +89,44 @@ class PrefixTable:
         Entries up to ``start`` stay. Behind the edit, once as many entries in a row
         as the longest token has bytes are what they were, so are all others.
         """
+        self._fill()
         rest, old = self.data[stop:], self.last[stop + 1 :]
-        self.data, self.last = self.data[:start], self.last[: start + 1]
-        self.append(data)
-        self.data += rest
-        same = 0
+        self.data, self.last = self.data[:start] + data + rest, self.last[: start + 1] + [None] * (len(data) + len(rest))
+        first, same = start + len(data) + 1, 0
         for k in range(len(rest)):
             if same > self.vocabulary.longest:
-                self.last += old[k:]
+                self.last[first + k :] = old[k:]
                 break
-            self.last.append(self._last(len(self.last)))
-            same = same + 1 if self.last[-1] == old[k] else 0
+            same = same + 1 if self._last(first + k) == old[k] else 0
+
+    def _fill(self) -> None:
+        """Work out all entries, the shorter prefixes first, so that none has to wait for a long chain of others."""
+        for end in range(1, len(self.last)):
+            self._last(end)
 
     def _last(self, end: int) -> int:
-        ranks, last, fit, data = self.vocabulary.ranks, self.last, self.vocabulary.fit, self.data
+        """The last token of the first ``end`` bytes; -1 if merges under ``below`` cannot make such a prefix."""
+        known, data = self.last, self.data
+        if known[end] is not None:
+            return known[end]
+        ranks, below, fit = self.vocabulary.ranks, self.below, self.vocabulary.fit
+        found = -1
         for start in range(max(0, end - self.vocabulary.longest), end):
             rank = ranks.get(data[start:end])
-            if rank is not None and rank < self.below or end - start == 1:
-                if start == 0 or last[start] >= 0 and fit(last[start], rank, self.below):
-                    return rank
-        return -1
+            if rank is not None and (rank < below or end - start == 1):
+                if start == 0 or (before := self._last(start)) >= 0 and fit(before, rank, below):
+                    found = rank
+                    break
+        known[end] = found
+        return found
 
     def ids(self) -> list[int]:
         """The encoding of the whole piece."""
         out, end = [], len(self.data)
+        if end > LONG_PIECE:
+            self._fill()
         while end:
-            out.append(self.last[end])
+            out.append(self._last(end))
             end -= len(self.vocabulary.tokens[out[-1]])
         return out[::-1]
 
