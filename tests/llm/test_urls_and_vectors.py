@@ -42,3 +42,23 @@ def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), 90: 90, 95: 90, 100: 90}
+
+
+def test_components_over_many_tasks(spark):
+    """Links of one component that lie in different tasks are still joined, with repeated and turned links among them."""
+    rng = np.random.default_rng(3)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 400, (260, 2))]
+    links += [(b, a) for a, b in links[:50]] + [(1000 + i, 1001 + i) for i in range(60)] + [(None, 5), (7, None), (2000, 2000)]
+    root = {}
+    find = lambda x: x if root.setdefault(x, x) == x else find(root[x])
+    for a, b in links:
+        if a is not None and b is not None and a != b:
+            low, high = sorted([find(a), find(b)])
+            root[high] = low
+    table = spark.createDataFrame(links, "a long, b long").repartition(16)
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each written file
+    try:
+        got = [(r.node, r.component) for r in components(table).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted((x, find(x)) for x in root)
