@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import event_time, present
+from riskloom.functions.ranking import exact_quantiles
 from riskloom.schema import AGGREGATE_COLUMNS, DATE_PART_COLUMNS, DROPPED_ID_COLUMNS
 from riskloom.sources.state import read_params, write_params, write_table
 
@@ -45,6 +46,29 @@ def customer_aggregates(df: DataFrame, key: str = "CustomerId", amount: str = "A
     )
 
 
+def debit_credit_features(df: DataFrame, key: str = "CustomerId", amount: str = "Amount", value: str = "Value") -> DataFrame:
+    """Per customer: money spent, money received and total value, each also as a robustly scaled logarithm.
+
+    ``<total>_Scaled`` is ln(1 + total) minus its median over all customers, divided by the
+    interquartile range unless that is 0. Missing amounts are ignored; an empty sum is 0.
+    """
+    a, v = (present(F.col(c).cast("double")) for c in (amount, value))
+    totals = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Debit_Total"),
+        F.coalesce(F.sum(F.when(a < 0, -a)), F.lit(0.0)).alias("Credit_Total"),
+        F.coalesce(F.sum(F.abs(v)), F.lit(0.0)).alias("Value_Total"),
+    )
+    names = ["Debit_Total", "Credit_Total", "Value_Total"]
+    logs = totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.log1p(c).alias("y")) for c in names])).alias("x"))
+    quartiles = {r["name"]: r for r in exact_quantiles(logs.select("x.*"), "y", [0.25, 0.5, 0.75], by=["name"]).collect()}
+    scaled = []
+    for c in names:
+        q = quartiles.get(c)  # there are none if there are no customers
+        middle, spread = (q["q1"], q["q2"] - q["q0"]) if q else (0.0, 0.0)
+        scaled.append(((F.log1p(c) - F.lit(middle)) / F.lit(spread or 1.0)).alias(f"{c}_Scaled"))
+    return totals.select(key, *names, *scaled)
+
+
 class CustomerAggregates:
     """Estimator of the per-customer amount statistics."""
 

@@ -54,6 +54,27 @@ def _agg_sql(source: str) -> str:
 CUSTOMER_AGGREGATES_SQL = _agg_sql("transactions")
 
 
+def debit_credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: money spent and received and total value, with their scaled logarithms."""
+    return fe.debit_credit_features(read_transactions(spark, data_dir))
+
+
+def _debit_credit_sql() -> str:
+    a, names = value_sql("Amount"), ["Debit_Total", "Credit_Total", "Value_Total"]
+    scaled = ", ".join(
+        f"(ln(1 + {c}) - (SELECT median(ln(1 + {c})) FROM t)) / (SELECT coalesce(nullif(quantile_cont(ln(1 + {c}), 0.75) "
+        f"- quantile_cont(ln(1 + {c}), 0.25), 0), 1) FROM t) AS {c}_Scaled" for c in names)
+    return (
+        f"WITH t AS (SELECT CustomerId, coalesce(sum(a) FILTER (a > 0), 0.0) AS Debit_Total, "
+        f"coalesce(-sum(a) FILTER (a < 0), 0.0) AS Credit_Total, coalesce(sum(abs(v)), 0.0) AS Value_Total "
+        f"FROM (SELECT CustomerId, {a} AS a, CAST(Value AS DOUBLE) AS v FROM transactions WHERE CustomerId IS NOT NULL) "
+        f"GROUP BY CustomerId) SELECT *, {scaled} FROM t"
+    )
+
+
+DEBIT_CREDIT_FEATURES_SQL = _debit_credit_sql()
+
+
 def attach_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer aggregates fitted on rows before April, attached to every row (0 when unseen)."""
     ws = Workspace.of(spark, data_dir)

@@ -11,10 +11,9 @@ def _plain_number(c: Column, dtype: T.DataType) -> Column:
     """Numbers as plain decimal text (never exponent notation); NaN and NULL as missing."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         v = F.when(~F.isnan(c), c)
-        integral = v == F.floor(v)
         as_decimal = F.regexp_replace(
-            F.regexp_replace(v.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
-        return F.when(integral & (F.abs(v) < F.lit(1e18)), F.format_string("%.1f", v)).otherwise(as_decimal)
+            F.regexp_replace(v.cast("decimal(38,20)").cast("string"), r"0+$", ""), r"\.$", ".0")
+        return F.when(v % 1 == 0, F.format_string("%.1f", v)).otherwise(as_decimal)
     if isinstance(dtype, T.NumericType):
         return c.cast("string")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

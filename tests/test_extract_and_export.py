@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.sources.csv_extract import HEADER, parse_extract_lines
+from riskloom.sources.csv_files import read_csv_files
 from riskloom.sources.csv_sink import export_csv
 from riskloom.sources.tables import read_transaction_lines, read_transactions
 
@@ -112,3 +113,15 @@ def test_export_then_ingest_round_trip(spark, sf001):
     expected = expected.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if txn.schema[c].dataType.simpleString() == "string" and c != "TransactionStartTime" else F.col(c) for c in TRANSACTION_COLUMNS])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert not math.isnan(written)
+
+
+def test_csv_files_keep_odd_text_and_numbers(spark, tmp_path):
+    # Made-up transactions for the test: line breaks, quotes, spaces and long decimals.
+    texts = ["a\nb", 'say "hi", twice', " x ", "\r\nz", "é\\", "NA", "", None]
+    amounts = [0.1234567890123456, -2000.0, 1e-7, 12345678.875, 1e20, float("nan"), 0.0, None]
+    rows = [("t", "b", "a", "s", "c", "UGX", 256, "p", "q", text, "w", amount, 5, "2025-01-01T00:00:00Z", 2, 0)
+            for text, amount in zip(texts, amounts)]
+    assert export_csv(spark.createDataFrame(rows, TRANSACTION_SCHEMA), f"{tmp_path}/csv").first()["rows_written"] == len(rows)
+    got = read_csv_files(spark, f"{tmp_path}/csv").select("ProductCategory", "Amount").collect()
+    expected = list(zip(texts[:5] + [None] * 3, amounts[:5] + [None, 0.0, None]))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
