@@ -143,3 +143,18 @@ def label_distribution(labels: DataFrame, labelled_transactions: DataFrame) -> D
     both = c.unionByName(t)
     w = Window.partitionBy("level").orderBy(F.desc("rows"), F.col("is_high_risk").asc_nulls_last())
     return both.select("level", F.col("is_high_risk").cast("int"), "rows", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def fraud_by_label(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Customers, transactions and confirmed fraud per risk label; a null label covers everyone without one.
+
+    ``labels`` has one row per CustomerId. Transactions are counted per customer before
+    the join, so a customer with very many of them is one row there.
+    """
+    per_customer = transactions.groupBy("CustomerId").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("FraudResult") == 1).alias("fraud"))
+    labelled = per_customer.join(labels.select("CustomerId", F.col("is_high_risk").cast("int")), "CustomerId", "left")
+    known = F.col("CustomerId").isNotNull()
+    return labelled.groupBy("is_high_risk").agg(
+        F.count_if(known).alias("customers"), F.sum("n").alias("transactions"), F.sum("fraud").alias("fraud_transactions"),
+        (F.sum("fraud") / F.sum("n")).alias("fraud_rate"), F.count_if(known & (F.col("fraud") > 0)).alias("customers_with_fraud"))

@@ -179,3 +179,9 @@ def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions with the proxy label of their customer's k-means segment."""
     _, _, out_path = labelled_customers(spark, data_dir)
     return spark.read.parquet(out_path)
+
+
+def proxy_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers labelled high risk also commit more confirmed fraud; a row per label."""
+    labels_path, _, _ = labelled_customers(spark, data_dir)
+    return sg.fraud_by_label(read_transactions(spark, data_dir), spark.read.parquet(labels_path))
