@@ -1,7 +1,7 @@
 """Find secrets in texts: known forms by pattern, and other random strings by two character models.
 
 Each model gives the probability of a character after another one, counted on
-labelled strings: random ones and ordinary words. A long string that is far
+labelled strings: random and ordinary ones. A long string that is far
 likelier under the first model than under the second is taken for a secret.
 """
 
@@ -33,21 +33,54 @@ FORMS = [
 ]
 #: Strings that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+"
+#: Words of prose, identifiers and paths, for texts in which few different words occur.
+COMMON_WORDS = """
+    about available background binary category community configuration content customer default development different
+    directory download element environment example factory government history home http https img index information
+    international javascript keyboard knowledge language library linux local management maximum minimum network number
+    object organisation package performance picture product project python question quickly release section service site
+    software source system technology thumbnail university upload user usr var version windows www yesterday
+""".split()
 SPANS = "array<struct<start: int, end: int, kind: int>>"
 
 
-def model_samples(docs: DataFrame, most: int = 2000, text_col: str = "text") -> DataFrame:
-    """Labelled strings (``value``, ``random``): the words of about ``most`` documents, chosen by hash, and digests of them in base 64 and hexadecimal."""
+def model_samples(docs: DataFrame, most: int = 2000, forms: list[Form] = FORMS, text_col: str = "text") -> DataFrame:
+    """Labelled strings (``value``, ``random``) from about ``most`` documents, chosen by hash.
+
+    Ordinary strings are the texts' tokens, in the characters of ``CANDIDATE`` and
+    without known forms, then common words, and names, paths, dates, numbers and
+    rules made for each text, as few texts have enough of those. Random ones are digests of the texts in
+    base 64, with both alphabets, and in hexadecimal.
+    """
     texts = docs.where(F.length(text_col) > 0)
     chosen = F.pmod(F.xxhash64(text_col), F.lit(max(1, texts.count()))) < most
-    rows = texts.where(chosen).select(F.col(text_col).alias("text"), F.sha2(F.col(text_col).cast("binary"), 512).alias("key"))
-    words = rows.select(F.explode(F.expr("regexp_extract_all(text, '[A-Za-z_]{3,}', 0)")).alias("value"), F.lit(False).alias("random"))
-    digest = F.array(F.expr("base64(unhex(key))"), F.col("key"), F.upper("key"))
-    return words.union(rows.select(F.explode(digest), F.lit(True)))
+    plain = F.col(text_col)
+    for form in forms:
+        plain = F.regexp_replace(plain, form.pattern, " ")
+    rows = texts.where(chosen).select(plain.alias("text"), F.sha2(F.col(text_col).cast("binary"), 512).alias("key"), F.xxhash64(text_col).alias("hash"))
+    tokens = F.expr("regexp_extract_all(text, '[A-Za-z0-9+/_-]{3,}', 0)")
+    ordinary = rows.select(F.explode(F.concat(tokens, F.array(*map(F.lit, COMMON_WORDS)), _compounds())).alias("value"), F.lit(False).alias("random"))
+    base64 = F.expr("base64(unhex(key))")
+    digest = F.array(base64, F.translate(base64, "+/", "-_"), F.col("key"), F.upper("key"))
+    return ordinary.union(rows.select(F.explode(digest), F.lit(True)))
+
+
+def _compounds() -> Column:
+    """Ordinary long strings with each separator, from the first words of ``text`` and numbers taken from ``hash``."""
+    words = F.slice(F.expr("regexp_extract_all(text, '[A-Za-z]{2,15}', 0)"), 1, 30)
+    part = lambda k, least, most: F.lpad((F.pmod(F.shiftright("hash", k), F.lit(most - least + 1)) + least).cast("string"), 2 if most < 100 else 4, "0")
+    date = F.array(part(0, 1970, 2069), part(8, 1, 12), part(16, 1, 31), part(24, 0, 23), part(32, 0, 59), part(40, 0, 59))
+    number = F.concat(F.abs(F.col("hash") % 10**10).cast("string"), F.lit("0123456789"))
+    made = [number, F.array_join(F.transform(words, F.initcap), "")]
+    for mark in "-_/+":
+        name = F.array_join(words, mark)
+        made += [name, F.array_join(date, mark), F.concat_ws(mark, name, number), F.repeat(F.lit(mark), 20)]
+    made += [F.concat(F.lit("/"), F.array_join(F.slice(date, 1, 3), "/"), F.lit("/"), F.array_join(words, mark)) for mark in "-_"]
+    return F.array(*made)
 
 
 def likelihood_ratios(samples: DataFrame) -> list[float]:
-    """log(P(b after a | random) / P(b after a | word)) at position 128 a + b, each character as its ASCII code.
+    """log(P(b after a | random) / P(b after a | ordinary)) at position 128 a + b, each character as its ASCII code.
 
     Strings are read in both cases, as identifiers come in both. What follows a
     rare character is estimated from how common each character is at all.

@@ -148,6 +148,17 @@ def test_secrets_by_form_and_by_model(spark):
     assert masked.first().t == "é [SECRET] x"
 
 
+def test_ordinary_long_strings_are_no_secrets(spark):
+    """Dates, numbers, paths, names and rules stay; random strings with the same characters are found."""
+    ratios = secrets.likelihood_ratios(secrets.model_samples(spark.createDataFrame([(i, prose(i)) for i in range(50)], "doc_id long, text string")))
+    ordinary = ["2024-01-15-10-30-00-000", "12345678901234567890", "/2024/01/15/some-article-about-rivers", "-" * 20, "_" * 40, "+-------+--------+-----", "covid-19-cases-in-2020-by-country", "IMG_20240115_103000_large"]
+    random_ = ["x9Qz7-LkP2vBn8RtY4_mWc6JdF", "q7/Zk2+Vt9LmXw4RbN8sHc3Y", "7f3a9c04e1b85d26fa90c3b7"]  # made up for the test
+    rows = [(i, f"see {t} there") for i, t in enumerate(ordinary + random_)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), ratios)
+    got = {r.doc_id: r.t for r in found.select("doc_id", secrets.masked(F.col("text"), F.col("random")).alias("t")).collect()}
+    assert got == {i: t if i < len(ordinary) else "see [SECRET] there" for i, t in rows}
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     german = "der fluss lief über alte steine und sieben vögel sangen in hohen grünen bäumen nahe unserer stillen stadt".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=20)), "de" if i % 2 else "en") for i in range(200)]
