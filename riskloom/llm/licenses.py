@@ -7,6 +7,7 @@ family that shares enough of its word pairs with the paragraph.
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ TEMPLATES = [
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("LGPL", "This library is licensed under the GNU Lesser General Public License, version 2.1 or later."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("AGPL", "This program is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("BSD", "Licensed under the BSD 3-Clause License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -45,6 +48,8 @@ OTHERS = [
     "She works at a public university under a new contract.", "The terms of the agreement were published yesterday.", "Creative work is hard.",
 ]
 WORD = re.compile(r"[^\W_]+")
+#: What starts or ends a line of a comment, in common programming languages.
+COMMENT = re.compile(r"^\s*(?:(?:REM|dnl)\b|[^\w\s(\"'\[]+(?=\s|$)|//+|#+|;+|%+|--+|/\*+|<!--)?\s*|\s*(?:\*+/|-->|\*+|#+)?\s*$")
 
 
 def terms(paragraph: str) -> set[str]:
@@ -114,30 +119,84 @@ def classify(paragraph: str, model: Model) -> tuple[str, float]:
     return model.families[best], float(p[best] / p.sum())
 
 
+def _wrapped(lines: list[str], templates: list[set[str]], least_shared: float) -> Iterator[tuple[float, int, int]]:
+    """Runs of two lines or more that share enough of a template: the share, the first line and the one after the last.
+
+    A run has few enough words for the template to reach from its first line to
+    its last, with half as many words again for names and remarks in between.
+    """
+    words = [WORD.findall(line.lower()) for line in lines]
+    for template in templates:
+        longest = 1.5 * sum(" " not in t for t in template)
+        own = [template.intersection(w) for w in words]
+        for i in range(len(lines) - 1):
+            if not own[i]:
+                continue
+            found, between, last = template & terms(lines[i]), 0, words[i][-1]
+            for j in range(i + 1, len(lines)):
+                if between > longest:
+                    break
+                found |= template.intersection([f"{last} {words[j][0]}"] if words[j] else []) | (template & terms(lines[j]))
+                between += len(words[j])
+                last = words[j][-1] if words[j] else last
+                if own[j] and len(found) >= least_shared * len(template):
+                    yield len(found) / len(template), i, j + 1
+
+
+def notices(text: str, model: Model, by_family: dict[str, list[set[str]]], least_probability: float, least_shared: float) -> Iterator[tuple[int, str, float, float, str]]:
+    """The notices of a text: line number, family, probability, shared terms and the notice itself.
+
+    Each line is judged alone. Then the remaining lines of each paragraph are
+    joined where a notice may be wrapped, those that fit a template best first.
+    """
+
+    def judged(notice: str) -> tuple[str, float, float] | None:
+        family, probability = classify(notice, model)
+        if not family or probability < least_probability:
+            return None
+        own = terms(notice)
+        shared = max(len(own & t) / len(t) for t in by_family[family])
+        return (family, probability, shared) if shared >= least_shared else None
+
+    lines = text.split("\n")
+    bare = [COMMENT.sub("", line) for line in lines]
+    start = 0
+    for filled, group in itertools.groupby(bare, bool):
+        end = start + len(list(group))
+        own = terms(" ".join(bare[start:end])) if filled else set()
+        near = [t for family in by_family.values() for t in family if len(own & t) >= least_shared * len(t)]
+        if near:  # else neither a line nor a run of lines can share enough
+            taken = set()
+            for k in range(start, end):
+                if found := judged(lines[k]):
+                    taken.add(k)
+                    yield k, *found, lines[k]
+            runs = sorted(_wrapped(bare[start:end], near, least_shared), key=lambda r: (-r[0], r[2] - r[1], r[1]))
+            for _, i, j in runs:
+                own_lines = range(start + i, start + j)
+                if taken.isdisjoint(own_lines) and (found := judged(notice := " ".join(bare[start + i : start + j]))):
+                    taken.update(own_lines)
+                    yield start + i, *found, notice
+        start = end
+
+
 def find_licenses(docs: DataFrame, model: Model, templates: list[tuple[str, str]] = TEMPLATES, least_probability: float = 0.5, least_shared: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return a row per licence notice: ``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability``, ``shared`` and ``notice``.
+    """Return a row per licence notice: ``doc_id``, ``paragraph`` (number of its first line, from 0), ``family``, ``probability``, ``shared`` and ``notice``.
 
-    ``shared`` is the share of the best template's terms that the paragraph has.
-    Texts that are null or empty have no notices.
+    ``shared`` is the share of the best template's terms that the notice has. A
+    notice wrapped over several lines comes back as one line without comment
+    marks. Texts that are null or empty have no notices.
     """
     by_family: dict[str, list[set[str]]] = {}
     for family, text in templates:
         by_family.setdefault(family, []).append(terms(text))
-    hints = {w for w in model.weights if " " not in w}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for k, line in enumerate((text.as_py() or "").split("\n")):
-                    if len(hints.intersection(WORD.findall(line.lower()))) < 3:  # no template is that short
-                        continue
-                    family, probability = classify(line, model)
-                    if family and probability >= least_probability:
-                        own = terms(line)
-                        shared = max(len(own & t) / len(t) for t in by_family[family])
-                        if shared >= least_shared:
-                            rows.append({"doc_id": doc_id, "paragraph": k, "family": family, "probability": probability, "shared": shared, "notice": line})
+                for found in notices(text.as_py() or "", model, by_family, least_probability, least_shared):
+                    rows.append(dict(zip(schema.names, (doc_id, *found), strict=True)))
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("shared", pa.float64()), ("notice", pa.string())])

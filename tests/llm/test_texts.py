@@ -175,3 +175,30 @@ def test_license_notices(spark):
     texts = [f"{prose(1)}\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "He lost his driving license under the bridge in the general area.", None, ""]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "MIT"), (1, 0, "Apache")]
+
+
+MIT_GRANT = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+GPL_HEADER = """/*
+ * This {} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+BSD_CONDITIONS = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:
+#
+# 1. Redistributions of source code must retain the above notice."""
+
+
+def test_wrapped_license_notices(spark):
+    model = licenses.train([prose(i, 12) for i in range(300)])
+    texts = [MIT_GRANT, GPL_HEADER.format("program", ""), GPL_HEADER.format("library", "Lesser "), BSD_CONDITIONS, "\n".join(prose(i, 12) for i in range(50)), f"{prose(1, 9)}\nReleased under the\nMIT License.\n{prose(2, 9)}"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 2, "MIT"), (1, 1, "GPL"), (2, 1, "LGPL"), (3, 0, "BSD"), (5, 1, "MIT")]
+    assert next(r.notice for r in found if r.doc_id == 3) == "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
