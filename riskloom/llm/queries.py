@@ -36,8 +36,8 @@ def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by its URL, by site rules first and blocked words after."""
-    rules = [url_rules.site_rule(*r) for r in SITE_RULES] + [url_rules.word_rule("block", w) for w in url_rules.BLOCKED_WORDS]
+    """Allow or block each page by its URL, by site rules first and the categories of unwanted sites after."""
+    rules = [url_rules.site_rule(*r) for r in SITE_RULES] + url_rules.category_rules()
     judged = url_rules.judge_urls(_table(spark, data_dir, "pages"), rules)
     by_site = F.col("level") == 1
     return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.when(~by_site, F.col("rule")).alias("blocked_word"))

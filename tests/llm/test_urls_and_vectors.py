@@ -20,6 +20,14 @@ def test_longest_site_rule_wins(spark):
     assert (got[0].host, got[0].path) == ("www.example.org", "/en/12")
 
 
+def test_categories_block_other_spellings_and_spare_harmless_words(spark):
+    blocked = ["freebets.example.net", "casinos.example.com", "onlinecasino.example.org", "www.buy-cheap-meds.example.com", "discountpharmacies.example.net", "livesexcams.example.com", "example.com/ads/1.gif", "cdn.example.com/adclick.php", "payday-loans.example.org", "seo-link-farm.example.net", "example.org/Poker/rules"]
+    allowed = ["specialist.example.org", "alphabet.example.com", "essex.example.org/sussex", "downloads.example.org/uploads", "torrential-rain.example.net", "roads.example.org/adsorption", "example.org/en/12", "linked-data.example.com/farms", "live-chat.example.org/time-slots"]
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(blocked + allowed)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, url_rules.category_rules()).collect()}
+    assert [u for i, u in enumerate(blocked + allowed) if got[i] == "block"] == blocked
+
+
 @pytest.mark.parametrize("block", [1000, 5])
 def test_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_vectors, "BLOCK", block)  # small blocks cut the buckets into slices
