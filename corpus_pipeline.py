@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns those that
-go on; the last one returns their places in the training sequences.
+go on; the last one returns their token ids with their places in the training
+sequences, which ``packing.join_sequences`` puts together.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import language, near_texts, quality, queries, secrets
+from riskloom.llm import language, near_texts, packing, quality, queries, secrets
 from riskloom.llm.storage import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -43,8 +44,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return queries.pack_documents(docs)
+    """Place the documents' token ids in training sequences; a row per piece."""
+    return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [("quality rules", clean), ("language", known_language), ("near copies", one_of_each), ("secrets", without_secrets), ("packing", pack)]

@@ -77,15 +77,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.find_licenses(docs, licenses.train(licenses.sample_paragraphs(docs)))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Place all documents in sequences of SEQUENCE_TOKENS tokens; a row per piece, with the CRC of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of at most SEQUENCE_TOKENS, each with the CRC of its ids."""
     pieces = packing.cut_pieces(token_ids(docs, vocabulary_file("byte_bpe_50k.json"), end_id=2), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return pack_documents(_table(spark, data_dir, "documents"))
+    """Pack all documents into as few training sequences as possible; a row per piece, with the CRC of its ids."""
+    return packing.pack(document_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
