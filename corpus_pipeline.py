@@ -23,8 +23,11 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a recognisable language and label those that have no label."""
-    found = language.identify(docs, language.train(docs), carry=["text", "lang", "source", "n_chars"]).where(F.col("lang_pred") != language.UNKNOWN)
+    """Remove documents without letters and label those that have no label; without any label to learn from, all stay unlabelled."""
+    model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language.identify(docs, model, carry=["text", "lang", "source", "n_chars"]).where(F.col("lang_pred") != language.UNKNOWN)
     return found.select("doc_id", "carried.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

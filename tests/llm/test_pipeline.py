@@ -32,3 +32,8 @@ def test_sequences_hold_the_documents_tokens(spark):
     for r in placed.orderBy("doc_id", "piece").collect():
         got[r.doc_id] += sequences[r.sequence_id][r.offset : r.offset + r.length].tolist()
     assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in texts.items()}
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = table(spark, [(1, prose(1), None), (2, "川は流れる", None), (3, "12 - 34", None), (4, "", None)])
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [(1, None), (2, None)]
