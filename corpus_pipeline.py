@@ -23,12 +23,16 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without letters and label those that have no label; without any label to learn from, all stay unlabelled."""
+    """Remove documents without letters and label those that have no label.
+
+    Documents whose language can't be told from the labelled ones stay unlabelled.
+    """
     model = language.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     found = language.identify(docs, model, carry=["text", "lang", "source", "n_chars"]).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("doc_id", "carried.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    sure = F.when(F.col("score") >= model.least_score, F.col("lang_pred"))
+    return found.select("doc_id", "carried.*", sure.alias("found")).withColumn("lang", F.coalesce("lang", "found")).select(COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,13 +24,18 @@ from riskloom.llm.storage import carried
 
 BITS = 15
 UNKNOWN = "und"
+#: A score that is always enough; less is if one in a hundred texts left out of the training has less.
+SURE = 0.99
 
 
 class Model(NamedTuple):
+    """Texts that score less than ``least_score`` may be in a language that the model has not learned."""
+
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    least_score: float
 
 
 @functools.cache
@@ -67,7 +72,7 @@ def train(docs: DataFrame, per_language: int = 400, rounds: int = 4, alpha: floa
 
     At most about ``per_language`` texts of each language are used, chosen by a
     hash of their ids; their feature counts are what reaches the driver. A fifth
-    of them only serves the temperature.
+    of them only serves the temperature and the least score.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     share = labelled.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
@@ -102,12 +107,15 @@ def train(docs: DataFrame, per_language: int = 400, rounds: int = 4, alpha: floa
             z[seen] += g - (np.sqrt(n[seen] + g * g) - np.sqrt(n[seen])) / alpha * w
             n[seen] += g * g
     w = weights(z, n)
-    temperature = 1.0
+    temperature, least_score = 1.0, SURE
     if held:
         scores, y = np.array([x @ w[seen] for seen, x, _ in held]), [y for *_, y in held]
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(y)), y] + 1e-12).mean()
         temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
-    return Model(languages, idf, w, temperature)
+        least_score = min(SURE, float(np.quantile(_softmax(scores / temperature).max(axis=1), 0.01)))
+    if len(languages) == 1:  # every text scores 1, whatever its language
+        least_score = np.inf
+    return Model(languages, idf, w, temperature, least_score)
 
 
 def identify(docs: DataFrame, model: Model | None, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

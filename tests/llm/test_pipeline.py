@@ -37,3 +37,11 @@ def test_sequences_hold_the_documents_tokens(spark):
 def test_documents_without_any_label_stay(spark):
     docs = table(spark, [(1, prose(1), None), (2, "川は流れる", None), (3, "12 - 34", None), (4, "", None)])
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [(1, None), (2, None)]
+
+
+def test_only_learned_languages_are_given_as_labels(spark):
+    labelled = [(i, prose(i, GERMAN if i % 2 else ENGLISH), "de" if i % 2 else "en") for i in range(200)]
+    others = ["川は古い石の上を流れ、七羽の鳥が高い緑の木で歌っていた。", "река текла по старым камням а семь птиц пели на высоких деревьях"]
+    new = [(1000 + i, prose(1000 + i, GERMAN if i % 2 else ENGLISH), None) for i in range(40)] + [(2000 + i, t, None) for i, t in enumerate(others)]
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, table(spark, labelled + new), "").collect()}
+    assert got == {i: lang for i, _, lang in labelled} | {1000 + i: "de" if i % 2 else "en" for i in range(40)} | {2000: None, 2001: None}
