@@ -36,10 +36,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = stored(near_texts.near_text_groups(docs).where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be missing, repeated
+    or shared by different texts.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "rows")
+    groups = stored(near_texts.near_text_groups(rows, id_col="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    copies = stored(groups.join(first.select("first.row"), "row", "left_anti").select("row"), "copies")
     copies = F.broadcast(copies) if copies.count() <= near_texts.MOST_BROADCAST else copies
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    return rows.join(copies, "row", "left_anti").select(COLUMNS)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,10 +71,10 @@ def train(docs: DataFrame, per_language: int = 400, rounds: int = 4, alpha: floa
     """Fit a model on labelled texts; None if there are none.
 
     At most about ``per_language`` texts of each language are used, chosen by a
-    hash of their ids; their feature counts are what reaches the driver. A fifth
+    hash of their ids (of the text, where there is none); their feature counts are what reaches the driver. A fifth
     of them only serves the temperature and the least score.
     """
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     share = labelled.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
     chosen = labelled.join(F.broadcast(share), "lang").where("pmod(xxhash64(id), 1000000) < share * 1000000").select("id", "text", "lang")  # a row per language
 

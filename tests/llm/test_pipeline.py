@@ -4,7 +4,6 @@ import os
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,3 +44,15 @@ def test_only_learned_languages_are_given_as_labels(spark):
     new = [(1000 + i, prose(1000 + i, GERMAN if i % 2 else ENGLISH), None) for i in range(40)] + [(2000 + i, t, None) for i, t in enumerate(others)]
     got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, table(spark, labelled + new), "").collect()}
     assert got == {i: lang for i, _, lang in labelled} | {1000 + i: "de" if i % 2 else "en" for i in range(40)} | {2000: None, 2001: None}
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (prose(i) for i in range(4))
+    rows = [(1, a), (1, a), (2, f"{a} end"), (None, b), (None, b), (None, c), (5, c), (7, d), (7, f"{a} end"), (None, prose(9))]
+    got = corpus_pipeline.one_of_each(spark, table(spark, [(i, t, "en") for i, t in rows]), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, a), (0, b), (5, c), (7, d), (0, prose(9))])
+
+
+def test_labels_are_learned_from_documents_without_ids(spark):
+    docs = table(spark, [(None, prose(i, GERMAN if i % 2 else ENGLISH), "de" if i % 2 else "en") for i in range(40)])
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 40
