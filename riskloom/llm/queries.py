@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_bpe, language, licenses, near_texts, near_vectors, packing, quality, secrets, token_archive, url_rules
+from riskloom.llm import (
+    byte_bpe,
+    importance,
+    language,
+    licenses,
+    near_texts,
+    near_vectors,
+    packing,
+    phrases,
+    quality,
+    secrets,
+    sharding,
+    token_archive,
+    url_rules,
+)
 from riskloom.llm.storage import scratch_path
 from riskloom.llm.tokenize import token_ids
 
@@ -99,3 +113,20 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each embedding's near copies and keep one vector of each group."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the twentieth of the longer documents that looks most like the benchmark texts; a row per document."""
+    drawn = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def dealt_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into eight shards whose numbers of rows differ by one at most."""
+    dealt = sharding.deal_rows(_table(spark, data_dir, "documents"), n_shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's strongest phrases of two to four words."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
