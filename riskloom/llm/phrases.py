@@ -8,12 +8,14 @@ which it starts before the shared window, so none is missed or counted twice.
 
 Runs are counted from one word upwards. A run can only be frequent if the two runs
 without its last and without its first word are, so all others are left out before any
-shuffle. The frequent runs of one length are known to all tasks as a bit map of fixed size; where
-two runs share a bit, one more is counted, and the exact counts decide.
+shuffle. Runs are first counted by hash. The hashes of the frequent ones are known to
+all tasks as a bit map of fixed size, and only runs in it are then counted as text. Where
+two hashes share a bit, a run too many is counted; the exact counts decide.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -91,7 +93,10 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _count_runs(dictionary: DataFrame, size: int, least: int, shorter) -> DataFrame:
-    """The runs of ``size`` words that occur ``least`` times, with their language, hash and count."""
+    """Count the runs of ``size`` words by hash and the frequent ones of a word less, which ``shorter`` tells, as text.
+
+    Only those that occur ``least`` times are returned. ``phrase`` is null where only the hash is known.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _merged(batches):
@@ -101,27 +106,32 @@ def _count_runs(dictionary: DataFrame, size: int, least: int, shorter) -> DataFr
             raw = np.frombuffer(data, np.uint8)
             starts, ends = word_edges(raw)
             of = np.searchsorted(np.cumsum([len(c) + 1 for c in chunks]), starts, "right")
-            place = np.arange(len(of)) - np.searchsorted(of, of)
+            counted = np.arange(len(of)) - np.searchsorted(of, of) < can_start[of]
             seeds = {lang: zlib.crc32(lang.encode()) for lang in set(langs)}
             words = mixed(word_hashes(raw, starts, ends) + np.array([seeds[x] for x in langs], np.uint64)[of])
-            n = len(words) - size + 1
-            if n <= 0:
-                continue
-            good = (of[:n] == of[size - 1 :]) & (place[:n] < can_start[of[:n]])
-            if shorter is not None:
-                slot = _run_hashes(words, size - 1) >> np.uint64(64 - MAP_BITS)
+
+            def totals(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                keys, one, which = np.unique(hashes[at], return_index=True, return_inverse=True)
+                return keys.view(np.int64), at[one], np.bincount(which, times[of[at]], len(keys)).astype(np.int64)
+
+            n = max(0, len(words) - size + 1)
+            good = (of[:n] == of[size - 1 :]) & counted[:n]
+            if shorter is not None and len(words) >= size - 1:
+                less = _run_hashes(words, size - 1)
+                slot = less >> np.uint64(64 - MAP_BITS)
                 known = (shorter.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 good &= known[:-1] & known[1:]
-            at = np.flatnonzero(good)
-            keys, one, which = np.unique(_run_hashes(words, size)[at], return_index=True, return_inverse=True)
-            total = np.bincount(which, times[of[at]], len(keys)).astype(np.int64)
-            one = at[one]
-            runs = [data[i:j] for i, j in zip(starts[one].tolist(), ends[one + size - 1].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([langs[i] for i in of[one].tolist()], pa.string()), pa.array(runs, pa.binary()), pa.array(keys.view(np.int64)), pa.array(total)], names=["lang", "phrase", "key", "n"])
+                named = np.flatnonzero(known & (of[: len(less)] == of[size - 2 :]) & counted[: len(less)])
+                keys, one, total = totals(less, named)
+                runs = [data[i:j] for i, j in zip(starts[one].tolist(), ends[one + size - 2].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array([langs[i] for i in of[one].tolist()], pa.string()), pa.array(runs, pa.binary()), pa.array(keys), pa.array(total)], names=["lang", "phrase", "key", "n"])
+            if size <= LONGEST and n:
+                keys, _, total = totals(_run_hashes(words, size), np.flatnonzero(good))
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.binary()), pa.array(keys), pa.array(total)], names=["lang", "phrase", "key", "n"])
 
     found = dictionary.mapInArrow(count, "lang string, phrase binary, key long, n long")
-    found = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.first("key").alias("key"), F.sum("n").alias("n"))
-    return stored(found.where(F.col("n") >= least), f"runs_{size}")
+    found = found.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return stored(found.withColumn("phrase", F.col("phrase").cast("string")), f"runs_{size}")
 
 
 def _bit_map(runs: DataFrame) -> np.ndarray:
@@ -152,12 +162,12 @@ def frequent_runs(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     chunks = texts.mapInArrow(_chunks, "lang string, chunk binary, starts long")
     dictionary = stored(chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("n")), "chunks")
     shorter, found = None, []
-    for size in range(1, LONGEST + 1):
+    for size in range(1, LONGEST + 2):
         runs = _count_runs(dictionary, size, least, shorter)
-        found.append(runs.select("lang", "phrase", F.lit(size).alias("size"), "n"))
-        if size < LONGEST:
-            shorter = docs.sparkSession.sparkContext.broadcast(_bit_map(runs))
-    all_runs = found[0].union(found[1]).union(found[2]).union(found[3])
+        found.append(runs.where("phrase is not null").select("lang", "phrase", F.lit(size - 1).alias("size"), "n"))
+        if size <= LONGEST:
+            shorter = docs.sparkSession.sparkContext.broadcast(_bit_map(runs.where("phrase is null")))
+    all_runs = functools.reduce(DataFrame.union, found[1:])
     return all_runs, dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("n")).alias("n"))
 
 
