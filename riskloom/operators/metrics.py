@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.ranking import ordered_positions
@@ -30,17 +30,18 @@ def classification_metrics(df: DataFrame, label: str, prediction: str, by: Seque
     return out.withColumn("f1_score", f1)
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
     """positives, negatives and the exact ROC AUC (tied scores count half); NULL with one class.
 
     AUC = sum over distinct scores of pos(s) * (negatives below s + neg(s) / 2) / (P * N).
     Negatives below each score come from the bucketed rank helper over the
-    per-score counts, so no task sorts all scores.
+    per-score counts, so no task sorts all scores. ``bucket`` may give ranges of the
+    score, rising with it, that are known beforehand.
     """
     by = list(by)
     counts = df.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
-    ranked = ordered_positions(counts, score, by=by, weight="_neg", out="_neg_before")
+    ranked = ordered_positions(counts, score, by=by, weight="_neg", bucket=bucket, out="_neg_before")
     aggs = [
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),

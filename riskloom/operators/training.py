@@ -1,9 +1,8 @@
 """Training, tuning, evaluation and storage of the three risk classifiers.
 
-Models are MLlib estimators. The train-part scaler (population std) is an
-``SQLTransformer`` with fitted literals, so a saved model is a pure-JVM
-``PipelineModel`` (scaler -> assembler -> classifier) that loads anywhere and
-scores batches and streams without Python.
+Logistic regression and boosted trees come from learners that make all fits of a search
+in the same passes over the rows (``logistic``, ``boosting``); random forests are MLlib's. A saved
+model is a ``PipelineModel`` (scaler -> assembler -> classifier) that scores batches and streams.
 """
 
 from __future__ import annotations
@@ -11,25 +10,33 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.boosting import BoostedTrees, BoostingFit, boost, staged_log_odds
 from riskloom.operators.features import StandardScaler
+from riskloom.operators.forests import grid_probabilities, saved_forest
+from riskloom.operators.logistic import LinearFit, LogisticModel, fit_logistic
 from riskloom.operators.metrics import classification_metrics, roc_auc
+from riskloom.operators.row_blocks import fit_all, row_blocks
+from riskloom.session import shared_folder
 
 MODEL_NAMES = ["logistic_regression", "random_forest", "gradient_boosting"]
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands for "unlimited"
 ROWS_PER_PARTITION = 100_000  # rows per partition of the cached training data
-GBT_CHECKPOINT_INTERVAL = 25  # boosting iterations between lineage checkpoints (needs spark.checkpoint.dir)
+FEATURE_BINS = 32  # ranges of each feature's values between which boosted trees split
 
 # Hyperparameter grids per model: lists of values per parameter, in search order.
 PARAM_GRIDS = {
@@ -51,29 +58,11 @@ def canonical_name(name: str) -> str:
     return key
 
 
-def make_classifier(name: str, params: dict, n_rows: int, seed: int = 42, features: str = "features",
-                    label: str = "label"):
-    """The MLlib estimator for ``name`` with the given hyperparameters.
-
-    Logistic regression minimises summed log-loss + ||w||^2 / (2C): MLlib's
-    mean-loss objective with regParam = 1 / (C * n_rows), no feature
-    standardisation, an unpenalised intercept and a tight tolerance.
-    """
-    name = canonical_name(name)
-    common = {"featuresCol": features, "labelCol": label}
-    if name == "logistic_regression":
-        c = float(params.get("c", 1.0))
-        return LogisticRegression(regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0, standardization=False,
-                                  maxIter=1000, tol=1e-10, fitIntercept=True, family="binomial", **common)
-    if name == "random_forest":
-        depth = params.get("max_depth")
-        return RandomForestClassifier(numTrees=int(params.get("n_estimators", 100)),
-                                      maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
-                                      featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-                                      seed=seed, cacheNodeIds=True, maxMemoryInMB=1024, **common)
-    return GBTClassifier(maxIter=int(params.get("n_estimators", 100)), stepSize=float(params.get("learning_rate", 0.1)),
-                         maxDepth=int(params.get("max_depth", 3)), lossType="logistic", seed=seed,
-                         checkpointInterval=GBT_CHECKPOINT_INTERVAL, **common)
+def random_forest(params: dict, seed: int = 42) -> RandomForestClassifier:
+    depth = params.get("max_depth")
+    return RandomForestClassifier(numTrees=int(params.get("n_estimators", 100)), maxDepth=MAX_TREE_DEPTH if depth is None else int(depth),
+                                  featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
+                                  maxMemoryInMB=1024, featuresCol="features", labelCol="label")
 
 
 def grid_points(grid: dict) -> list[dict]:
@@ -130,121 +119,139 @@ class TrainingData:
         self.train = self.all.where(F.col(part) == "train")
         self.test = self.all.where(F.col(part) == "test")
         self.n_train = self.train.count()
-        folds = self.train.groupBy(fold).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("classes")).collect()
-        self.fold_sizes = {r[fold]: r["n"] for r in folds}
-        self.one_class_folds = {r[fold] for r in folds if r["classes"] < 2}
+        self.refits: dict = {}  # classifiers that searches have fitted on the whole train part
+
+    @cached_property
+    def blocks(self):
+        """The train part as blocks of arrays."""
+        return row_blocks(self.train)
+
+    @cached_property
+    def edges(self) -> list[list[float]]:
+        """Each feature's cut values, close to its quantiles in the train part."""
+        values = self.train.select(F.posexplode(vector_to_array("features")).alias("feature", "x"))
+        shares = [i / FEATURE_BINS for i in range(1, FEATURE_BINS)]
+        found = values.groupBy("feature").agg(F.percentile_approx("x", shares, 10_000).alias("cuts")).collect()
+        cuts = {r["feature"]: sorted(set(r["cuts"])) for r in found}
+        return [cuts[i] for i in range(len(self.features))]
 
     def release(self) -> None:
         self.all.unpersist()
+        if "blocks" in self.__dict__:
+            self.blocks.unpersist()
 
     def pipeline(self, fitted) -> PipelineModel:
         return PipelineModel(stages=[self.scaler, self.assembler, fitted])
 
 
-def _auc_of(scored: DataFrame) -> float:
-    """Exact area under the ROC curve; both classes must occur. One small job, for the many fold scores of a search."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0).evaluate(scored)
+def _key(name: str, params: dict) -> tuple:
+    return name, tuple(sorted(params.items(), key=str))
+
+
+def _boosted(data: TrainingData, fits: list[BoostingFit], n_trees: int) -> list:
+    edges = data.edges
+    return fit_all(data.blocks, fits, lambda rows, some: boost(rows, edges, some, n_trees))
+
+
+def _search_logistic(data: TrainingData, points: Sequence[dict], folds: int, seed: int) -> dict[int, Callable]:
+    left_out = [*range(1, folds + 1), None]
+    fits = [LinearFit(float(p.get("c", 1.0)), k) for k in left_out for p in points]
+    found = np.array(fit_all(data.blocks, fits, fit_logistic)).reshape(len(left_out), len(points), -1)
+    for p, w in zip(points, found[-1]):
+        data.refits[_key("logistic_regression", p)] = LogisticModel.of(coefficients=w[:-1].tolist(), intercept=float(w[-1]))
+    return {k: lambda x, w=w: 1 / (1 + np.exp(-(x @ w[:, :-1].T + w[:, -1]))) for k, w in zip(left_out, found)}
+
+
+def _search_boosting(data: TrainingData, points: Sequence[dict], folds: int, seed: int) -> dict[int, Callable]:
+    """Points that differ only in their number of trees share a fit: its first trees are the smaller model."""
+    shape = lambda p: (float(p.get("learning_rate", 0.1)), int(p.get("max_depth", 3)))
+    shapes, sizes = list(dict.fromkeys(map(shape, points))), [int(p.get("n_estimators", 100)) for p in points]
+    left_out = [*range(1, folds + 1), None]
+    found = _boosted(data, [BoostingFit(*s, k) for k in left_out for s in shapes], max(sizes))
+    at = [shapes.index(shape(p)) for p in points]
+    for p, i, n in zip(points, at, sizes):
+        data.refits[_key("gradient_boosting", p)] = BoostedTrees.of_fit(found[folds * len(shapes) + i], n)
+    stages = sorted(set(sizes))
+    which = [stages.index(n) for n in sizes]
+
+    def of_fold(k: int) -> Callable:
+        fits = found[(k - 1) * len(shapes) : k * len(shapes)]
+        return lambda x: 1 / (1 + np.exp(-np.stack([staged_log_odds(f, x, stages) for f in fits], axis=1)[:, at, which]))
+
+    return {k: of_fold(k) for k in range(1, folds + 1)}
+
+
+def _search_forest(data: TrainingData, points: Sequence[dict], folds: int, seed: int) -> dict[int, Callable]:
+    """One forest per fold holds all points: its first trees, read down to the points' depths."""
+    depths = [p.get("max_depth") for p in points]
+    largest = {"n_estimators": max(int(p.get("n_estimators", 100)) for p in points), "max_depth": None if None in depths else max(depths)}
+    wanted = [(int(p.get("n_estimators", 100)), d) for p, d in zip(points, depths)]
+    spark = data.all.sparkSession
+    folder = f"{shared_folder(spark)}/riskloom-forests-{uuid.uuid4().hex}"
+
+    def fit(k: int) -> Callable:
+        random_forest(largest, seed).fit(data.train.where(F.col("fold") != k)).save(f"{folder}/{k}")
+        forest = saved_forest(spark, f"{folder}/{k}")
+        return lambda x: grid_probabilities(forest, x, wanted)
 
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return dict(zip(range(1, folds + 1), pool.map(fit, range(1, folds + 1))))
 
-def gbt_prefix_model(model, n: int):
-    """The boosted model made of the first ``n`` trees (and weights) of a fitted one.
 
-    Boosting without subsampling is deterministic, so this is exactly the
-    model a fit with ``n`` iterations returns; it is built with the public
-    (uid, trees, weights) constructor of MLlib's GBT model.
+_SEARCHES = {"logistic_regression": _search_logistic, "random_forest": _search_forest, "gradient_boosting": _search_boosting}
+
+
+def _held_out_scores(data: TrainingData, predict: dict[int, Callable]) -> DataFrame:
+    """(point, fold, label, score) of every train row under the fits that left its fold out."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, fold = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            x = batch.column(0).flatten().to_numpy().reshape(len(label), -1)
+            for k in np.unique(fold).tolist():
+                of = fold == k
+                scores = predict[k](x[of])
+                n, n_points = scores.shape
+                yield pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(n_points), n)), pa.array(np.full(scores.size, k, np.int64)),
+                                                  pa.array(np.repeat(label[of], n_points)), pa.array(scores.ravel())], names=["point", "fold", "label", "score"])
+
+    rows = data.train.select(vector_to_array("features"), "label", "fold")
+    return rows.mapInArrow(scored, "point long, fold long, label double, score double")
+
+
+def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds: int = 5, seed: int = 42) -> list[float | None]:
+    """Mean held-out-fold AUC of each parameter point, over the folds that have both classes.
+
+    All fits of the search are made in the same passes over the rows. Fits on the whole
+    train part are made along with them where that needs no extra pass, and kept in ``data.refits``.
     """
-    from pyspark import SparkContext
-    from pyspark.ml.classification import GBTClassificationModel
-
-    sc = SparkContext._active_spark_context
-    jvm, gateway = sc._jvm, sc._gateway
-    fitted = model._java_obj
-    trees, weights = fitted.trees(), fitted.treeWeights()
-    jtrees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
-    jweights = gateway.new_array(jvm.double, n)
-    for i in range(n):
-        jtrees[i] = trees[i]
-        jweights[i] = float(weights[i])
-    java_model = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{fitted.uid()}_first{n}", jtrees, jweights)
-    return GBTClassificationModel(java_model)
-
-
-def _gbt_prefix_aucs(model, held_out: DataFrame, counts: Sequence[int]) -> dict[int, float | None]:
-    """Held-out AUC of the first ``n`` trees of a fitted GBT model, for each n in ``counts``."""
-    return {n: _auc_of(gbt_prefix_model(model, n).transform(held_out)) for n in counts}
-
-
-def _cv_key(name: str, p: dict, k: int):
-    return (name, tuple(sorted(p.items())), k)
-
-
-def _cv_jobs(data: TrainingData, name: str, points: Sequence[dict], folds: int, seed: int, cache: dict) -> list:
-    """Fit-and-score tasks still missing from ``cache``; each returns [(cache key, auc)]."""
-    groups: dict = {}
-    for p in points:
-        if name == "gradient_boosting":
-            gk = tuple(sorted((a, b) for a, b in p.items() if a != "n_estimators"))
-        else:
-            gk = tuple(sorted(p.items()))
-        groups.setdefault(gk, []).append(p)
-    jobs = []
-    for members in groups.values():
-        for k in range(1, folds + 1):
-            todo = [p for p in members if _cv_key(name, p, k) not in cache]
-            if not todo:
-                continue
-
-            def run(todo=todo, k=k):
-                train = data.train.where(F.col("fold") != k)
-                held = data.train.where(F.col("fold") == k)
-                if k in data.one_class_folds or k not in data.fold_sizes:
-                    return [(_cv_key(name, p, k), None) for p in todo]
-                n = data.n_train - data.fold_sizes.get(k, 0)
-                if name == "gradient_boosting":
-                    biggest = max(todo, key=lambda p: int(p.get("n_estimators", 100)))
-                    model = make_classifier(name, biggest, n, seed).fit(train)
-                    aucs = _gbt_prefix_aucs(model, held, sorted({int(p.get("n_estimators", 100)) for p in todo}))
-                    return [(_cv_key(name, p, k), aucs[int(p.get("n_estimators", 100))]) for p in todo]
-                return [(_cv_key(name, p, k), _auc_of(make_classifier(name, p, n, seed).fit(train).transform(held)))
-                        for p in todo]
-
-            cost = max(int(p.get("n_estimators", 1)) for p in todo) * (10 if name == "gradient_boosting" else 1)
-            jobs.append((cost, run))
-    return jobs
-
-
-def cross_validate_all(data: TrainingData, searches: Sequence[tuple[str, Sequence[dict]]], folds: int = 5,
-                       seed: int = 42, parallelism: int = 16, cache: dict | None = None) -> dict:
-    """Run the fold fits of several searches in one pool of driver threads, longest first,
-    so short fits fill the gaps of long ones; results land in ``cache``."""
-    cache = {} if cache is None else cache
-    jobs = []
-    for name, points in searches:
-        jobs += _cv_jobs(data, name, points, folds, seed, cache)
-    jobs.sort(key=lambda j: -j[0])
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for results in pool.map(lambda j: j[1](), jobs):
-            for ck, auc in results:
-                cache[ck] = auc
-    return cache
-
-
-def cross_validate(data: TrainingData, name: str, points: Sequence[dict], folds: int = 5, seed: int = 42,
-                   parallelism: int = 16, cache: dict | None = None) -> list[float]:
-    """Mean held-out-fold AUC of each parameter point; fits run concurrently from driver threads.
-
-    ``cache`` (keyed by model, parameters and fold) lets several searches over
-    the same folds share fits. Gradient-boosting points that differ only in
-    the number of trees share one fit of the largest size (see ``gbt_prefix_model``).
+    scores = _held_out_scores(data, _SEARCHES[name](data, points, folds, seed))
+    found = probability_auc(scores, "label", "score", by=["point", "fold"]).collect()
+    values = [[r["roc_auc"] for r in sorted(found, key=lambda r: r["fold"]) if r["point"] == i and r["roc_auc"] is not None] for i in range(len(points))]
+    return [sum(v) / len(v) if v else None for v in values]
+
+
+def probability_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` of scores between 0 and 1, which are ordered within ranges of fixed width."""
+    return roc_auc(df, label, score, by, bucket=F.floor(F.col(score) * 1024))
+
+
+def fit_classifier(data: TrainingData, name: str, params: dict, seed: int = 42):
+    """The classifier ``name`` fitted on the whole train part.
+
+    Logistic regression minimises summed log-loss + ||w||^2 / (2C) with an unpenalised intercept.
     """
-    cache = cross_validate_all(data, [(name, points)], folds, seed, parallelism, cache)
-    out = []
-    for p in points:
-        vals = [cache[_cv_key(name, p, k)] for k in range(1, folds + 1)]
-        vals = [v for v in vals if v is not None]
-        out.append(sum(vals) / len(vals) if vals else None)
-    return out
+    name = canonical_name(name)
+    if _key(name, params) in data.refits:
+        return data.refits[_key(name, params)]
+    if name == "random_forest":
+        return random_forest(params, seed).fit(data.train)
+    if name == "logistic_regression":
+        w = fit_all(data.blocks, [LinearFit(float(params.get("c", 1.0)))], fit_logistic)[0]
+        return LogisticModel.of(coefficients=w[:-1].tolist(), intercept=float(w[-1]))
+    fit = BoostingFit(float(params.get("learning_rate", 0.1)), int(params.get("max_depth", 3)))
+    n_trees = int(params.get("n_estimators", 100))
+    return BoostedTrees.of_fit(_boosted(data, [fit], n_trees)[0], n_trees)
 
 
 def search_table(spark: SparkSession, name: str, points: Sequence[dict], scores: Sequence[float | None]) -> DataFrame:
@@ -270,7 +277,7 @@ def evaluate(model, data: TrainingData) -> dict:
     """accuracy, precision, recall, f1_score and roc_auc of a fitted classifier on the test part."""
     scored = positive_probability(model.transform(data.test)).withColumn("_pred", (F.col("_p1") > 0.5).cast("int"))
     m = classification_metrics(scored, "label", "_pred").first()
-    a = roc_auc(scored, "label", "_p1").first()["roc_auc"]
+    a = probability_auc(scored, "label", "_p1").first()["roc_auc"]
     return {"accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"],
             "f1_score": m["f1_score"], "roc_auc": a}
 

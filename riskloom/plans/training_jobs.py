@@ -61,20 +61,19 @@ def training_data(spark: SparkSession, data_dir: str) -> tr.TrainingData:
     return ws.once("training_data", build)
 
 
-def _cv_cache(spark: SparkSession, data_dir: str) -> dict:
-    return Workspace.of(spark, data_dir).once("cv_cache", dict)
-
-
-def _search(spark: SparkSession, data_dir: str, name: str, points: list[dict]) -> list:
-    return tr.cross_validate(training_data(spark, data_dir), name, points, FOLDS, SEED, cache=_cv_cache(spark, data_dir))
+def _search(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """Mean fold AUC of every point of a model's grid, once per run."""
+    points = tr.grid_points(tr.PARAM_GRIDS[name])
+    scores = Workspace.of(spark, data_dir).once(
+        f"search:{name}", lambda: tr.cross_validate(training_data(spark, data_dir), name, points, FOLDS, SEED))
+    return dict(zip(map(str, points), scores))
 
 
 def fitted_on_train(spark: SparkSession, data_dir: str, name: str, params: dict):
     """The model ``name`` with ``params`` fitted on the whole train part, once per run."""
     data = training_data(spark, data_dir)
     key = f"fit:{name}:{sorted(params.items())}"
-    return Workspace.of(spark, data_dir).once(
-        key, lambda: data.pipeline(tr.make_classifier(name, params, data.n_train, SEED).fit(data.train)))
+    return Workspace.of(spark, data_dir).once(key, lambda: data.pipeline(tr.fit_classifier(data, name, params, SEED)))
 
 
 def _winner(points: list[dict], scores: list) -> dict:
@@ -93,17 +92,19 @@ def trained_models(spark: SparkSession, data_dir: str) -> dict:
     def build():
         data = training_data(spark, data_dir)
         registry = tr.ModelRegistry(spark, ws.path("models"))
-        searches = [(name, tr.grid_points(tr.PARAM_GRIDS[name])) for name in tr.MODEL_NAMES]
-        tr.cross_validate_all(data, searches, FOLDS, SEED, cache=_cv_cache(spark, data_dir))
-        winners = {name: _winner(points, _search(spark, data_dir, name, points)) for name, points in searches}
-        with ThreadPoolExecutor(max_workers=len(winners)) as pool:
-            models = dict(zip(winners, pool.map(
-                lambda n: fitted_on_train(spark, data_dir, n, winners[n]), list(winners))))
+
+        def tuned(name: str) -> tuple[dict, object]:
+            points = tr.grid_points(tr.PARAM_GRIDS[name])
+            winner = _winner(points, list(_search(spark, data_dir, name).values()))
+            return winner, fitted_on_train(spark, data_dir, name, winner)
+
+        with ThreadPoolExecutor(max_workers=len(tr.MODEL_NAMES)) as pool:
+            found = dict(zip(tr.MODEL_NAMES, pool.map(tuned, tr.MODEL_NAMES)))
         results = {}
         for name in tr.MODEL_NAMES:
-            model = models[name]
+            params, model = found[name]
             registry.save(name, model)
-            results[name] = {"params": winners[name], "metrics": tr.evaluate(model.stages[-1], data), "model": model}
+            results[name] = {"params": params, "metrics": tr.evaluate(model.stages[-1], data), "model": model}
         best = None
         for name in tr.MODEL_NAMES:
             auc = results[name]["metrics"]["roc_auc"]
@@ -157,12 +158,12 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean five-fold AUC of every grid point of each model; winners are refit by the training job."""
+    """Mean five-fold AUC of every grid point of each model; the training job refits the winners."""
+    trained_models(spark, data_dir)
     tables = []
     for name in tr.MODEL_NAMES:
         points = tr.grid_points(tr.PARAM_GRIDS[name])
-        tables.append(tr.search_table(spark, name, points, _search(spark, data_dir, name, points)))
-    trained_models(spark, data_dir)
+        tables.append(tr.search_table(spark, name, points, list(_search(spark, data_dir, name).values())))
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
@@ -175,7 +176,8 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = []
     for name in tr.MODEL_NAMES:
         points = tr.random_points(tr.PARAM_GRIDS[name], N_ITER, SEED)
-        scores = _search(spark, data_dir, name, points)
+        known = _search(spark, data_dir, name)  # the draws are points of the grid
+        scores = [known[str(p)] for p in points]
         tables.append(tr.search_table(spark, name, points, scores))
 
         def refit(name=name, params=_winner(points, scores)):

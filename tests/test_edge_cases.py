@@ -57,7 +57,7 @@ def table(spark):
 
 def forest_scores(table, partitions):
     data = training.TrainingData(table.repartition(partitions), ["x0", "x1", "x2"], "key", "y")
-    model = data.pipeline(training.make_classifier("random_forest", {"n_estimators": 5, "max_depth": 5}, data.n_train).fit(data.train))
+    model = data.pipeline(training.fit_classifier(data, "random_forest", {"n_estimators": 5, "max_depth": 5}))
     return sorted(map(tuple, training.predict(model, table, ["key"]).collect()))
 
 
@@ -68,7 +68,7 @@ def test_forest_does_not_depend_on_input_partitions(table):
 def test_requests_of_an_older_file_are_scored_after_a_restart(spark, table, tmp_path):
     plain = spark.createDataFrame([(float(i % 2), *[float(i)] * len(FEATURE_COLUMNS), i, "train", 1) for i in range(40)], ["y", *FEATURE_COLUMNS, "key", "part", "fold"])
     data = training.TrainingData(plain, FEATURE_COLUMNS, "key", "y")
-    model = data.pipeline(training.make_classifier("logistic_regression", {}, data.n_train).fit(data.train))
+    model = data.pipeline(training.fit_classifier(data, "logistic_regression", {}))
     noon = datetime.datetime(2025, 1, 2, 12)
 
     def arrive(ids, at):

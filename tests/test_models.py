@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import segments as sg
 from riskloom.operators import training as tr
+from riskloom.operators.boosting import BoostingFit, boost, staged_log_odds
+from riskloom.operators.forests import grid_probabilities, saved_forest
 from riskloom.operators.metrics import roc_auc
+from riskloom.operators.row_blocks import Block, HeldRows, SpreadRows, row_blocks
 
 FEATS = ["x1", "x2"]
 
@@ -48,12 +51,12 @@ def test_logistic_regression_matches_newton_solution(spark):
     _, df = _frame(spark)
     data = tr.TrainingData(df, FEATS, "CustomerId", "y")
     try:
-        model = tr.make_classifier("logistic_regression", {"c": 1.0}, data.n_train).fit(data.train)
+        model = tr.fit_classifier(data, "logistic_regression", {"c": 1.0})
         train = data.train.select("features", "label").collect()
         x = np.array([r["features"].toArray() for r in train])
         y = np.array([r["label"] for r in train])
         w = _newton(x, y, 1.0)
-        got = np.append(model.coefficients.toArray(), model.intercept)
+        got = np.append(model.learned["coefficients"], model.learned["intercept"])
         assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
     finally:
         data.release()
@@ -67,13 +70,13 @@ def test_trees_learn_a_nonlinear_rule(spark, name, params):
     _, df = _frame(spark, n=400, rule="xor")
     data = tr.TrainingData(df, FEATS, "CustomerId", "y")
     try:
-        model = data.pipeline(tr.make_classifier(name, params, data.n_train, seed=42).fit(data.train))
+        model = data.pipeline(tr.fit_classifier(data, name, params, seed=42))
         test = df.where(F.col("part") == "test")
         scored = tr.predict(model, test, ["CustomerId", "y"])
         probs = [r["probability"] for r in scored.collect()]
         assert all(0.0 <= p <= 1.0 for p in probs)
         assert roc_auc(scored, "y", "probability").first()["roc_auc"] > 0.85
-        again = data.pipeline(tr.make_classifier(name, params, data.n_train, seed=42).fit(data.train))
+        again = data.pipeline(tr.fit_classifier(data, name, params, seed=42))
         assert sorted(probs) == sorted(r["probability"] for r in tr.predict(again, test, ["CustomerId"]).collect())
     finally:
         data.release()
@@ -97,16 +100,49 @@ def test_search_winner_and_seeded_draws(spark):
     assert len(small) == 10 and len({p["c"] for p in small}) == 10
 
 
-def test_gbt_prefix_equals_smaller_model(spark):
+def test_boosting_is_the_same_for_all_ways_to_run_it(spark):
+    _, df = _frame(spark, n=300, rule="xor")
+    data = tr.TrainingData(df, FEATS, "CustomerId", "y")
+    try:
+        fits = [BoostingFit(0.1, 3, 2), BoostingFit(0.3, 5)]
+        together = boost(SpreadRows(row_blocks(data.train.repartition(3))), data.edges, fits, 12)
+        alone = [boost(HeldRows(data.blocks.collect()), data.edges, [f], 7)[0] for f in fits]
+        x = np.array([r["features"].toArray() for r in data.test.select("features").collect()])
+        for a, b in zip(together, alone):
+            assert a.first == b.first and np.array_equal(staged_log_odds(a, x, [7]), staged_log_odds(b, x, [7]))
+    finally:
+        data.release()
+
+
+def test_first_split_and_leaves_of_boosting_equal_brute_force():
+    rng = np.random.default_rng(4)
+    x, y = np.round(rng.normal(size=(200, 3)), 1), rng.integers(0, 2, 200).astype(float)
+    y[x[:, 1] > 0.4] = 1
+    edges = [sorted(set(c)) for c in x.T]
+    fit = boost(HeldRows([Block(x, y, np.ones(200, int))]), edges, [BoostingFit(1.0, 1)], 1)[0]
+    g = y - y.mean()
+    best = max(((f, e) for f in range(3) for e in edges[f][:-1]),
+               key=lambda s: sum(g[m].sum() ** 2 / m.sum() for m in (x[:, s[0]] <= s[1], x[:, s[0]] > s[1])))
+    tree = fit.trees[0]
+    assert (tree.feature[0, 0], tree.cut[0, 0]) == best
+    curve = y.mean() * (1 - y.mean())
+    below = x[:, best[0]] <= best[1]
+    assert np.allclose(tree.value[0, 1:3], [g[m].sum() / (curve * m.sum()) for m in (below, ~below)], rtol=1e-4)
+    assert tree.rows[0].tolist() == [200, below.sum(), 200 - below.sum()]
+
+
+def test_forest_grid_holds_the_whole_forest(spark, tmp_path):
     _, df = _frame(spark, n=200, rule="xor")
     data = tr.TrainingData(df, FEATS, "CustomerId", "y")
     try:
-        p = {"learning_rate": 0.1, "max_depth": 3}
-        big = tr.make_classifier("gradient_boosting", {**p, "n_estimators": 12}, 10).fit(data.train)
-        small = tr.make_classifier("gradient_boosting", {**p, "n_estimators": 6}, 10).fit(data.train)
-        aucs = tr._gbt_prefix_aucs(big, data.test, [6])
-        direct = roc_auc(tr.positive_probability(small.transform(data.test)), "label", "_p1").first()["roc_auc"]
-        assert aucs[6] == pytest.approx(direct)
+        model = tr.random_forest({"n_estimators": 8, "max_depth": None}).fit(data.train)
+        model.save(str(tmp_path / "forest"))
+        rows = model.transform(data.test).select("features", "probability").collect()
+        x = np.array([r["features"].toArray() for r in rows])
+        forest = saved_forest(spark, str(tmp_path / "forest"))
+        p = grid_probabilities(forest, x, [(8, None), (3, 2), (1, 0)])
+        assert np.allclose(p[:, 0], [r["probability"][1] for r in rows])
+        assert len(np.unique(p[:, 1])) <= 4**3 and len(np.unique(p[:, 2])) == 1
     finally:
         data.release()
 
@@ -120,7 +156,7 @@ def test_model_registry_round_trip(spark, tmp_path):
             registry.load("logistic_regression")
         with pytest.raises(ValueError):
             registry.load("svm")
-        model = data.pipeline(tr.make_classifier("logistic_regression", {"c": 1.0}, data.n_train).fit(data.train))
+        model = data.pipeline(tr.fit_classifier(data, "logistic_regression", {"c": 1.0}))
         registry.save("Logistic_Regression", model)
         registry.save("logistic_regression", model)
         loaded = registry.load("logistic_regression")
