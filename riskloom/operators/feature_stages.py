@@ -79,13 +79,21 @@ class FeatureStages:
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """CustomerId (after filling), the 15 scaled features and the ``keep`` columns, one row per input row."""
-        x = self.aggregates.transform(df)
-        x = self._prepare(x, self.time_col)
-        x = self.woe.transform(self.imputer.transform(x))
-        x = self.scaler.transform(x)
+        x = self.scaler.transform(self.woe.transform(self.filled(df)))
         present = [c for c in FEATURE_COLUMNS if c in x.columns]
         return x.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in present], *keep)
 
+    def filled(self, df: DataFrame) -> DataFrame:
+        """The rows after filling, before encoding and scaling."""
+        return self.imputer.transform(self._prepare(self.aggregates.transform(df), self.time_col))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.aggregates.save(f"{path}/aggregates")
+        self.imputer.save(f"{path}/imputer", spark)
+        self.woe.save(f"{path}/woe")
+        self.scaler.save(f"{path}/scaler", spark)
+        write_params(spark, {"time_col": self.time_col}, f"{path}/params")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStages":
         from riskloom.sources.state import read_params

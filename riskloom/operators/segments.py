@@ -15,6 +15,7 @@ from riskloom.operators.features import StandardScaler, StandardScalerModel
 from riskloom.schema import RFM_COLUMNS
 from riskloom.sources.state import read_params, write_params
 
+ROWS_PER_PARTITION = 100_000
 Z_COLUMNS = ["Recency_z", "Frequency_z", "Monetary_z"]
 
 
@@ -67,6 +68,13 @@ class SegmentModel:
         return cls(StandardScalerModel(p["stats"]), p["centroids"], p["cost"], p["seed"])
 
 
+def _in_fixed_order(z: DataFrame) -> DataFrame:
+    """The points in partitions and an order that follow from the values alone, as random starts depend on both."""
+    points = z.select(*RFM_COLUMNS, *Z_COLUMNS)
+    parts = max(1, -(-points.count() // ROWS_PER_PARTITION))
+    return points.repartition(parts, *RFM_COLUMNS).sortWithinPartitions(*RFM_COLUMNS)
+
+
 def fit_segments(rfm: DataFrame, k: int = 3, seed: int = 42, starts: int = 10, max_iter: int = 300,
                  parallelism: int = 4) -> SegmentModel:
     """k-means on standardised R, F, M: the best of ``starts`` seeded runs by within-cluster
@@ -79,7 +87,7 @@ def fit_segments(rfm: DataFrame, k: int = 3, seed: int = 42, starts: int = 10, m
     """
     z, scaler = standardise_rfm(rfm)
     points = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(
-        z.select(*RFM_COLUMNS, *Z_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        _in_fixed_order(z)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(i: int):
             km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.boosting import BoostedTrees, BoostingFit, boost, staged_log_odds
+from riskloom.operators.feature_stages import FeatureStages
 from riskloom.operators.features import StandardScaler
 from riskloom.operators.forests import grid_probabilities, saved_forest
 from riskloom.operators.logistic import LinearFit, LogisticModel, fit_logistic
@@ -282,6 +283,11 @@ def evaluate(model, data: TrainingData) -> dict:
             "f1_score": m["f1_score"], "roc_auc": a}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class ModelRegistry:
     """Models saved by name under one folder; saving a name again replaces the older copy."""
 
@@ -291,12 +297,6 @@ class ModelRegistry:
     def path(self, name: str) -> str:
         return f"{self.root}/{canonical_name(name)}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def save(self, name: str, model: PipelineModel) -> str:
         path = self.path(name)
         model.write().overwrite().save(path)
@@ -304,7 +304,7 @@ class ModelRegistry:
 
     def load(self, name: str) -> PipelineModel:
         path = self.path(name)
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             raise FileNotFoundError(f"no saved model named {canonical_name(name)!r} under {self.root}")
         return PipelineModel.load(path)
 
@@ -313,9 +313,47 @@ class ModelRegistry:
         frame.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_best")
 
     def best_name(self) -> str:
-        if not self._exists(f"{self.root}/_best"):
+        if not path_exists(self.spark, f"{self.root}/_best"):
             raise FileNotFoundError(f"no best model has been marked under {self.root}; train the models first")
         return self.spark.read.parquet(f"{self.root}/_best").first()["model"]
 
     def load_best(self) -> PipelineModel:
         return self.load(self.best_name())
+
+
+class ModelVersions:
+    """Versions of the models, each with the feature stages they were trained on; the one promoted last scores."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def add(self, models: dict[str, PipelineModel], stages: FeatureStages) -> str:
+        """Save a version; returns its name."""
+        version = uuid.uuid4().hex
+        registry = self.models(version)
+        for name, model in models.items():
+            registry.save(name, model)
+        stages.save(self.spark, f"{self.root}/{version}/stages")
+        return version
+
+    def models(self, version: str) -> ModelRegistry:
+        return ModelRegistry(self.spark, f"{self.root}/{version}/models")
+
+    def stages(self, version: str) -> FeatureStages:
+        return FeatureStages.load(self.spark, f"{self.root}/{version}/stages")
+
+    def promote(self, version: str, name: str) -> None:
+        row = self.spark.createDataFrame([(version, canonical_name(name))], "version string, model string")
+        row.withColumn("promoted_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/promotions")
+
+    def promoted(self) -> tuple[str, str]:
+        """The version and the name of the model that scores; fails if none was ever promoted."""
+        path = f"{self.root}/promotions"
+        if not path_exists(self.spark, path):
+            raise FileNotFoundError(f"no saved model under {self.root}; train the models first")
+        row = self.spark.read.parquet(path).orderBy(F.desc("promoted_at")).first()
+        return row["version"], row["model"]
+
+    def load_promoted(self) -> PipelineModel:
+        version, name = self.promoted()
+        return self.models(version).load(name)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import sampling as sp
 from riskloom.operators import training as tr
+from riskloom.operators.feature_stages import FeatureStages
 from riskloom.plans.eda_jobs import clean_transactions
 from riskloom.plans.feature_jobs import build_features, built_features
 from riskloom.plans.segment_jobs import label_customers, labelled_customers
 from riskloom.schema import FEATURE_COLUMNS
-from riskloom.session import Workspace
+from riskloom.session import Workspace, lasting_folder
 
 TEST_SIZE, SEED, FOLDS, N_ITER = 0.2, 42, 5, 10
 
@@ -32,8 +33,9 @@ def assembled_training_set(spark: SparkSession, data_dir: str) -> str:
         feats = spark.read.parquet(fpath)
         first = sp.first_row_per_key(feats, "CustomerId", [*sp.nulls_last("_order_time"), F.col("_order_id")])
         labels = spark.read.parquet(labels_path).select("CustomerId", "is_high_risk")
+        # The time and id of the transaction that gave the features are kept for reports.
         table = first.join(labels, "CustomerId", "left").select(
-            "CustomerId", *FEATURE_COLUMNS, F.col("is_high_risk").cast("int"))
+            "CustomerId", *FEATURE_COLUMNS, F.col("is_high_risk").cast("int"), "_order_time", "_order_id")
         path = ws.path("training_set")
         table.write.mode("overwrite").parquet(path)
         return path
@@ -43,22 +45,38 @@ def assembled_training_set(spark: SparkSession, data_dir: str) -> str:
 
 def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per customer (its first transaction's) with the customer's proxy label."""
-    return spark.read.parquet(assembled_training_set(spark, data_dir))
+    return spark.read.parquet(assembled_training_set(spark, data_dir)).drop("_order_time", "_order_id")
 
 
 def training_data(spark: SparkSession, data_dir: str) -> tr.TrainingData:
     """The labelled training rows split 80/20 (exact class quotas, seed 42), train rows in five
     class-balanced folds, scaled with train-part statistics and cached."""
-    ws = Workspace.of(spark, data_dir)
+    def build():
+        split = sp.stratified_split(_labelled(spark, data_dir), "CustomerId", "is_high_risk", TEST_SIZE, SEED)
+        return _folded(split)
+
+    return Workspace.of(spark, data_dir).once("training_data", build)
+
+
+def training_data_without(spark: SparkSession, data_dir: str, test_customers: DataFrame) -> tr.TrainingData:
+    """Like ``training_data``, with the given customers as test part; it holds for all later training in this run."""
 
     def build():
-        table = assemble_training_set(spark, data_dir).where(F.col("is_high_risk").isNotNull())
-        split = sp.stratified_split(table, "CustomerId", "is_high_risk", TEST_SIZE, SEED)
-        train = sp.stratified_folds(split.where(F.col("part") == "train"), "CustomerId", "is_high_risk", FOLDS, SEED)
-        test = split.where(F.col("part") == "test").withColumn("fold", F.lit(None).cast("int"))
-        return tr.TrainingData(train.unionByName(test), FEATURE_COLUMNS, "CustomerId", "is_high_risk")
+        held_out = test_customers.select("CustomerId").distinct().withColumn("_held_out", F.lit(True))
+        rows = _labelled(spark, data_dir).join(held_out, "CustomerId", "left")
+        return _folded(rows.withColumn("part", F.when(F.col("_held_out"), F.lit("test")).otherwise(F.lit("train"))).drop("_held_out"))
+
+    return Workspace.of(spark, data_dir).once("training_data", build)
+
 
-    return ws.once("training_data", build)
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assemble_training_set(spark, data_dir).where(F.col("is_high_risk").isNotNull())
+
+
+def _folded(split: DataFrame) -> tr.TrainingData:
+    train = sp.stratified_folds(split.where(F.col("part") == "train"), "CustomerId", "is_high_risk", FOLDS, SEED)
+    test = split.where(F.col("part") == "test").withColumn("fold", F.lit(None).cast("int"))
+    return tr.TrainingData(train.unionByName(test), FEATURE_COLUMNS, "CustomerId", "is_high_risk")
 
 
 def _search(spark: SparkSession, data_dir: str, name: str) -> dict:
@@ -84,14 +102,21 @@ def _winner(points: list[dict], scores: list) -> dict:
     return points[0 if best is None else best]
 
 
-def trained_models(spark: SparkSession, data_dir: str) -> dict:
+def saved_versions(spark: SparkSession, data_dir: str) -> tr.ModelVersions:
+    """The models trained on a data folder, in a folder that later sessions find again."""
+    return tr.ModelVersions(spark, lasting_folder(spark, data_dir))
+
+
+def trained_models(spark: SparkSession, data_dir: str, kept_for: str | None = None) -> dict:
     """Tune each model by grid search, refit the winner on the whole train part, evaluate on the
-    test part, save all three by name and mark the best; once per run."""
+    test part, save all three with their feature stages and promote the best for scoring; once per run.
+
+    With ``kept_for``, they are saved with the models of that data folder and none is promoted.
+    """
     ws = Workspace.of(spark, data_dir)
 
     def build():
         data = training_data(spark, data_dir)
-        registry = tr.ModelRegistry(spark, ws.path("models"))
 
         def tuned(name: str) -> tuple[dict, object]:
             points = tr.grid_points(tr.PARAM_GRIDS[name])
@@ -103,7 +128,6 @@ def trained_models(spark: SparkSession, data_dir: str) -> dict:
         results = {}
         for name in tr.MODEL_NAMES:
             params, model = found[name]
-            registry.save(name, model)
             results[name] = {"params": params, "metrics": tr.evaluate(model.stages[-1], data), "model": model}
         best = None
         for name in tr.MODEL_NAMES:
@@ -111,13 +135,19 @@ def trained_models(spark: SparkSession, data_dir: str) -> dict:
             if auc is not None and (best is None or auc > results[best]["metrics"]["roc_auc"]):
                 best = name
         best = best or tr.MODEL_NAMES[0]
+        stages_path, _ = built_features(spark, data_dir)
+        versions = saved_versions(spark, kept_for or data_dir)
+        version = versions.add({n: r["model"] for n, r in results.items()}, FeatureStages.load(spark, stages_path))
+        registry = versions.models(version)
         registry.mark_best(best)
+        if kept_for is None:
+            versions.promote(version, best)
         rows = [(n, str(results[n]["params"]), *[results[n]["metrics"][k] for k in
                  ["accuracy", "precision", "recall", "f1_score", "roc_auc"]], n == best) for n in tr.MODEL_NAMES]
         spark.createDataFrame(rows, "model string, params string, accuracy double, precision double, recall double, "
                                     "f1_score double, roc_auc double, is_best boolean").write.mode("overwrite").parquet(
             ws.path("model_metrics"))
-        return {"registry": registry, "results": results, "best": best}
+        return {"registry": registry, "results": results, "best": best, "version": version}
 
     return ws.once("train_models", build)
 
@@ -213,15 +243,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_saved_model(spark: SparkSession, data_dir: str):
-    """The model the training job marked best, loaded from storage."""
-    trained_models(spark, data_dir)
-    return tr.ModelRegistry(spark, Workspace.of(spark, data_dir).path("models")).load_best()
+    """The promoted model, loaded from storage; fails if the models were never trained."""
+    return saved_versions(spark, data_dir).load_promoted()
 
 
 def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training-table customer scored with the best saved model; the table is written."""
     ws = Workspace.of(spark, data_dir)
-    model = best_saved_model(spark, data_dir)
+    model = trained_models(spark, data_dir)["registry"].load_best()
 
     def build():
         scored = tr.predict(model, assemble_training_set(spark, data_dir), ["CustomerId", "is_high_risk"])

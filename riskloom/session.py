@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -37,6 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder for what later sessions need again, such as models trained on a data folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    path = os.path.abspath(data_dir)
+    return f"{base.rstrip('/')}/riskloom-models/{os.path.basename(path)}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 _RUN_ID = uuid.uuid4().hex[:12]
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
@@ -74,6 +82,11 @@ class Workspace:
         _WORKSPACES.pop((spark.sparkContext.applicationId, os.path.abspath(data_dir)), None)
         return cls.of(spark, data_dir)
 
+    @classmethod
+    def restore(cls, spark: SparkSession, data_dir: str, workspace: "Workspace") -> None:
+        """Go on with an earlier workspace of the folder."""
+        _WORKSPACES[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = workspace
+
     def once(self, step: str, build):
         """Run ``build()`` the first time ``step`` is asked for; reuse its result after."""
         if step not in self.done:

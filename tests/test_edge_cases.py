@@ -79,3 +79,20 @@ def test_requests_of_an_older_file_are_scored_after_a_restart(spark, table, tmp_
     arrive([1, 2], noon)
     arrive([3], noon + datetime.timedelta(hours=1))
     assert sorted(r.request_id for r in arrive([4, 5, 1], noon - datetime.timedelta(hours=4)).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_request_ids_are_forgotten_after_their_span(spark, table, tmp_path):
+    plain = spark.createDataFrame([(float(i % 2), *[float(i)] * len(FEATURE_COLUMNS), i, "train", 1) for i in range(40)], ["y", *FEATURE_COLUMNS, "key", "part", "fold"])
+    data = training.TrainingData(plain, FEATURE_COLUMNS, "key", "y")
+    model = data.pipeline(training.fit_classifier(data, "logistic_regression", {}))
+    noon = datetime.datetime(2025, 1, 2, 12)
+
+    def remembered_ids(span, name):
+        rows = [(i, noon, noon, request_body()) for i in (1, 2, 3, 3)]
+        spark.createDataFrame(rows, score_stream.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{name}/in")
+        query = score_stream.start_scoring(spark, model, *(f"{tmp_path}/{name}/{x}" for x in ("in", "out", "state")), remembered=span)
+        query.awaitTermination()
+        assert spark.read.parquet(f"{tmp_path}/{name}/out").count() == 3
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert remembered_ids("1 hour", "long") == 3 and remembered_ids("0 seconds", "short") == 0
