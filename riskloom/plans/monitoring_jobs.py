@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import drift
+from riskloom.operators import drift, shapley
 from riskloom.operators import training as tr
 from riskloom.operators.feature_stages import FeatureStages
 from riskloom.operators.rfm import rfm_metrics
@@ -46,6 +47,23 @@ def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("CustomerId", "t.term", "t.contribution", "risk_probability")
 
 
+def explain_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Shapley value of each feature in a customer's log-odds under the boosted trees, a row per customer and term."""
+    model = trained_models(spark, data_dir)["registry"].load("gradient_boosting")
+    base, found = shapley.leaves(model.stages[-1].learned["first"], model.stages[-1].trees())
+
+    @F.arrow_udf("array<double>")
+    def explained(x: pa.Array) -> pa.Array:
+        rows = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
+        return pa.array(list(shapley.shapley_values(found, rows)), pa.list_(pa.float64()))
+
+    scored = model.transform(assemble_training_set(spark, data_dir)).withColumn("values", explained(vector_to_array("features")))
+    terms = [F.struct(F.lit(c).alias("term"), F.col("values")[i].alias("contribution")) for i, c in enumerate(FEATURE_COLUMNS)]
+    terms.append(F.struct(F.lit("base").alias("term"), F.lit(float(base)).alias("contribution")))
+    rows = scored.select("CustomerId", F.explode(F.array(*terms)).alias("t"), vector_to_array("probability")[1].alias("risk_probability"))
+    return rows.select("CustomerId", "t.term", "t.contribution", "risk_probability")
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best model on customers it was not trained on, by band of probability, segment and month."""
     held_out = training_data(spark, data_dir).test.select("CustomerId")

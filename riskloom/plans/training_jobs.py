@@ -48,14 +48,14 @@ def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(assembled_training_set(spark, data_dir)).drop("_order_time", "_order_id")
 
 
-def training_data(spark: SparkSession, data_dir: str) -> tr.TrainingData:
-    """The labelled training rows split 80/20 (exact class quotas, seed 42), train rows in five
+def training_data(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> tr.TrainingData:
+    """The labelled training rows split 80/20 (exact class quotas, seed 42), train rows in
     class-balanced folds, scaled with train-part statistics and cached."""
     def build():
         split = sp.stratified_split(_labelled(spark, data_dir), "CustomerId", "is_high_risk", TEST_SIZE, SEED)
-        return _folded(split)
+        return _folded(split, folds)
 
-    return Workspace.of(spark, data_dir).once("training_data", build)
+    return Workspace.of(spark, data_dir).once("training_data" if folds == FOLDS else f"training_data:{folds}", build)
 
 
 def training_data_without(spark: SparkSession, data_dir: str, test_customers: DataFrame) -> tr.TrainingData:
@@ -73,8 +73,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_training_set(spark, data_dir).where(F.col("is_high_risk").isNotNull())
 
 
-def _folded(split: DataFrame) -> tr.TrainingData:
-    train = sp.stratified_folds(split.where(F.col("part") == "train"), "CustomerId", "is_high_risk", FOLDS, SEED)
+def _folded(split: DataFrame, folds: int = FOLDS) -> tr.TrainingData:
+    train = sp.stratified_folds(split.where(F.col("part") == "train"), "CustomerId", "is_high_risk", folds, SEED)
     test = split.where(F.col("part") == "test").withColumn("fold", F.lit(None).cast("int"))
     return tr.TrainingData(train.unionByName(test), FEATURE_COLUMNS, "CustomerId", "is_high_risk")
 
@@ -221,6 +221,33 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def tune_and_evaluate(spark: SparkSession, data_dir: str, name: str, grid: dict | None = None, draws: int | None = None, folds: int = FOLDS) -> DataFrame:
+    """Train one model by name, evaluate it on the test part and save it; a row with its parameters and metrics.
+
+    ``grid`` lists values per hyperparameter, all combined or, with ``draws``, as many random
+    combinations. Without a grid the model is trained once with its default parameters.
+    """
+    name = tr.canonical_name(name)
+    data = training_data(spark, data_dir, folds)
+    params, mean_auc = tr.DEFAULT_PARAMS[name], None
+    if grid:
+        points = tr.random_points(grid, draws, SEED) if draws else tr.grid_points(grid)
+        scores = tr.cross_validate(data, name, points, folds, SEED)
+        params = _winner(points, scores)
+        mean_auc = scores[points.index(params)]
+    model = data.pipeline(tr.fit_classifier(data, name, params, SEED))
+    tr.ModelRegistry(spark, f"{lasting_folder(spark, data_dir)}/named").save(name, model)
+    metrics = tr.evaluate(model.stages[-1], data)
+    row = (name, {k: None if v is None else float(v) for k, v in params.items()}, mean_auc, *[metrics[k] for k in ("accuracy", "precision", "recall", "f1_score", "roc_auc")])
+    return spark.createDataFrame([row], "model string, best_params map<string,double>, mean_auc double, accuracy double, precision double, "
+                                        "recall double, f1_score double, roc_auc double")
+
+
+def train_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random forest tuned over a small grid of its own."""
+    return tune_and_evaluate(spark, data_dir, "Random_Forest", {"n_estimators": [50, 150], "max_depth": [3, 8]})
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trained model saved by name, loaded back, and scored before and after on the test part."""
     state = trained_models(spark, data_dir)
