@@ -122,21 +122,25 @@ def near_text_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     common = spark.sparkContext.broadcast(counts.ravel())
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed_here = set()  # copies within a task are listed once; 8 bytes for each of its sets
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 rows = []
                 for text in batch.column(0)[i : i + 500]:
                     found = shingles(text.as_py())
-                    if n := len(found):
+                    digest = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+                    if (n := len(found)) and digest not in listed_here:
+                        listed_here.add(digest)
                         first = np.lexsort((found, common.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))[: n - -(-n * percent // 100) + 1]
-                        rows.append((found[first], xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), n))
+                        rows.append((found[first], digest, n))
                 if rows:
                     lengths = [len(r[0]) for r in rows]
                     columns = [np.concatenate([r[0] for r in rows]).view(np.int64), np.repeat(np.array([r[1] for r in rows], np.int64), lengths), np.repeat([r[2] for r in rows], lengths), np.concatenate([np.arange(x) for x in lengths])]
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["shingle", "set", "n", "pos"])
 
     listed = docs.select("text").mapInArrow(prefixes, "shingle long, set long, n int, pos int")
-    listed = listed.groupBy("shingle", "set").agg(F.first("n").alias("n"), F.first("pos").alias("pos"))
+    # Dealt by shingle, both the grouping and the window below find their rows together.
+    listed = listed.repartition("shingle").groupBy("shingle", "set").agg(F.first("n").alias("n"), F.first("pos").alias("pos"))
     ends = [F.expr(f"{f}(set) over (partition by shingle order by set)") for f in ("lag", "lead")]
     listed = listed.select("*", F.coalesce(*ends).alias("other")).where("other is not null").drop("other")
     listed = stored(listed, "lists")  # of lists with two sets at least
