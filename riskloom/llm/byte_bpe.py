@@ -37,7 +37,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.parts = functools.cache(self._parts)
-        self.fit = functools.lru_cache(1 << 20)(self._fit)
+        self.fit = functools.lru_cache(1 << 18)(self._fit)
 
     @classmethod
     def parse(cls, data: bytes) -> Vocabulary:
@@ -140,8 +140,8 @@ def encode_piece(vocabulary: Vocabulary, piece: bytes) -> list[int]:
 @functools.lru_cache(maxsize=2)
 def _word_cache(ranks: bytes, pattern: str) -> tuple[WordCache, Vocabulary]:
     vocabulary, split = Vocabulary.parse(ranks), regex.compile(pattern)
-    pieces = functools.lru_cache(1 << 18)(lambda piece: encode_piece(vocabulary, piece.encode()))
-    return WordCache(lambda words: ([i for piece in split.findall(word) for i in pieces(piece)] for word in words)), vocabulary
+    encode_words = lambda words: ([i for piece in split.findall(word) for i in encode_piece(vocabulary, piece.encode())] for word in words)
+    return WordCache(encode_words, most=400_000), vocabulary  # about 130 MB when full
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
