@@ -35,12 +35,16 @@ FORMS = [
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+"
 #: Words of prose, identifiers and paths, for texts in which few different words occur.
 COMMON_WORDS = """
-    about available background binary category community configuration content customer default development different
-    directory download element environment example factory government history home http https img index information
-    international javascript keyboard knowledge language library linux local management maximum minimum network number
-    object organisation package performance picture product project python question quickly release section service site
+    about abstract adapter available background bean binary builder category cluster community configuration container
+    content controller customer dashboard default deployment development different directory download element environment example exception factory government handler history home http https img index information
+    international javascript keyboard knowledge kubernetes language library linux local management maximum minimum network number
+    object organisation package performance picture product project proxy python question quickly release request response section service singleton site
     software source system technology thumbnail university upload user usr var version windows www yesterday
 """.split()
+#: An identifier without a secret in it.
+UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+#: Steps over the matches of a text are taken in runs of this many, since each step copies what its run has so far.
+RUN = 256
 SPANS = "array<struct<start: int, end: int, kind: int>>"
 
 
@@ -100,6 +104,15 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     return (log_after(counts[True]) - log_after(counts[False])).ravel().tolist()
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_runs(items: Column) -> Column:
+    return _once(items, lambda x: F.transform(F.sequence(F.lit(1), F.size(x), F.lit(RUN)), lambda i: F.slice(x, i, RUN)))
+
+
 def _spans(text: Column, found: Column, pattern: str, kind: int, keep) -> Column:
     """Where the ``found`` matches of ``pattern`` lie, in characters, of those that ``keep`` accepts."""
     between = F.split(text, pattern, -1)
@@ -111,9 +124,12 @@ def _spans(text: Column, found: Column, pattern: str, kind: int, keep) -> Column
         return F.struct(end.alias("at"), F.when(keep(x["found"]), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     parts = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    return F.when(F.exists(found, keep), F.aggregate(parts, start, add, lambda x: x["spans"])).otherwise(none)
+    size = lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + F.length(x["between"]) + F.length(x["found"]))
+    starts = lambda runs: F.aggregate(runs, F.array(F.lit(0)), lambda s, run: F.concat(s, F.array(F.element_at(s, -1) + size(run))))
+    of_run = lambda run, at: F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+    spans = _once(_in_runs(parts), lambda runs: F.flatten(F.zip_with(runs, F.slice(starts(runs), 1, F.size(runs)), of_run)))
+    return F.when(F.exists(found, keep), spans).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], forms: list[Form] = FORMS, threshold: float = 1.0, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,14 +151,23 @@ def find_secrets(docs: DataFrame, ratios: list[float], forms: list[Form] = FORMS
         return lambda found: F.length(F.regexp_extract(found, form.pattern, form.group)) >= form.shortest
 
     def random(found: Column) -> Column:
-        code = lambda i: F.ascii(F.substr(found, i, F.lit(1)))
-        total = F.aggregate(F.sequence(F.lit(1), F.length(found) - 1), F.lit(0.0), lambda s, i: s + F.get(table, code(i) * 128 + code(i + 1)))
-        return total > threshold * (F.length(found) - 1)
+        start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("sum"))
+
+        def add(s: Column, character: Column) -> Column:
+            code = F.ascii(character)
+            return F.struct(code.alias("last"), (s["sum"] + F.coalesce(F.get(table, s["last"] * 128 + code), F.lit(0.0))).alias("sum"))
+
+        total = F.aggregate(F.split(found, ""), start, add, lambda s: s["sum"])
+        return (total > threshold * (F.length(found) - 1)) & ~found.rlike(UUID)
 
     known = F.array_sort(F.concat(*(_spans(text, F.col(f"f{k}"), f.pattern, k, long_enough(f)) for k, f in enumerate(forms))))
     docs = docs.select("doc_id", "text", "carried", known.alias("known"), _spans(text, F.col("candidates"), CANDIDATE, len(forms), random).alias("random"))
-    apart = lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    return docs.withColumn("random", F.filter("random", apart))
+    meets = lambda k, x: (k["start"] < x["end"]) & (x["start"] < k["end"])
+    # Known spans are sorted, so a string meets few of their runs and only looks into those.
+    bounded = lambda run: F.struct(run[0]["start"].alias("start"), F.array_max(F.transform(run, lambda k: k["end"])).alias("end"), run.alias("run"))
+    apart = lambda runs: F.filter("random", lambda x: ~F.exists(runs, lambda r: meets(r, x) & F.exists(r["run"], lambda k: meets(k, x))))
+    some = (F.size("known") > 0) & (F.size("random") > 0)
+    return docs.withColumn("random", F.when(some, _once(F.transform(_in_runs(F.col("known")), bounded), apart)).otherwise(F.col("random")))
 
 
 def described(spans: Column, kinds: list[str]) -> Column:
@@ -153,12 +178,28 @@ def described(spans: Column, kinds: list[str]) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """The text with each span, sorted by start, replaced by ``mask``."""
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
+    """The text with each span, sorted by start, replaced by ``mask``; of overlapping spans the first counts.
+
+    The text is cut before every run of spans, so that each span only copies its run's part.
+    """
+    # A run's part reaches from the end of all earlier spans to its own last end.
+    ends_of = lambda runs: F.aggregate(runs, F.array(F.lit(0)), lambda e, run: F.concat(e, F.array(F.greatest(F.element_at(e, -1), F.array_max(F.transform(run, lambda s: s["end"]))))))
+
+    def of_run(run: Column, bounds: Column) -> Column:
+        part = F.substr(text, bounds["low"] + 1, bounds["high"] - bounds["low"])
+
+        def cut(done: Column, s: Column) -> Column:
+            before = F.substr(done["part"], done["at"] - bounds["low"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+            free = s["start"] >= done["at"]
+            return F.struct(F.when(free, F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"]).alias("text"),
+                            F.greatest(s["end"], done["at"]).alias("at"), done["part"].alias("part"))
+
+        start = F.struct(F.lit("").alias("text"), bounds["low"].alias("at"), part.alias("part"))
+        return F.aggregate(run, start, cut, lambda x: x["text"])
 
-    def cut(done: Column, s: Column) -> Column:
-        before = F.substr(text, done["at"], F.greatest(s["start"] + 1 - done["at"], F.lit(0)))
-        return F.struct(F.greatest(s["end"] + 1, done["at"]).alias("at"), F.when(s["start"] + 1 >= done["at"], F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"]).alias("text"))
+    def joined(runs: Column, ends: Column) -> Column:
+        bounds = F.zip_with(F.slice(ends, 1, F.size(runs)), F.slice(ends, 2, F.size(runs)), lambda a, b: F.struct(a.alias("low"), b.alias("high")))
+        return F.concat(F.array_join(F.zip_with(runs, bounds, of_run), ""), F.substr(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    joined = F.aggregate(spans, start, cut, lambda x: F.concat(x["text"], F.substr(text, x["at"], F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    cut = lambda found: _once(_in_runs(found), lambda runs: _once(ends_of(runs), lambda ends: joined(runs, ends)))
+    return _once(spans, lambda found: F.when(F.size(found) > 0, cut(found)).otherwise(text))
