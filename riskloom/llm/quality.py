@@ -16,22 +16,24 @@ SYMBOLS = "#*$%&|<>"
 SPACE = "".join(map(chr, [32, *range(9, 14)]))
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    r"accept (all )?cookies|cookie (policy|settings)|privacy policy|terms of (use|service)|all rights reserved|enable javascript|skip to (main )?content"
-    r"|sign up for our newsletter|share on (facebook|twitter)|click here to|log ?in to (read|continue)|lorem ipsum"
+    r"(we|this (web)?site) uses? cookies.*|accept (all )?cookies.*|cookie (policy|settings)|privacy policy|terms of (use|service)|((©|copyright).*)?all rights reserved.*|.*enable javascript.*|skip to (main )?content"
+    r"|sign up for our newsletter.*|share on (facebook|twitter)|^click here to.*|log ?in to (read|continue).*|lorem ipsum.*"
 )
 LONGEST_MENU_ITEM = 40
+#: Capitals up to this many words are taken for a heading.
+LONGEST_HEADING = 8
 
 
 def failing_rule(line: str) -> str | None:
     """The first rule that a line with words breaks: punctuation, navigation, boilerplate or repetition."""
     words = line.split()
     letters = sum(map(str.isalpha, line))
-    marks = sum(line.count(c) for c in SYMBOLS + "!?")
-    if marks > len(words) / 2 and marks > 0.1 * letters or len(words) > 2 and letters > 10 and line.upper() == line != line.lower():
+    marks = sum(line.count(c) for c in SYMBOLS) + sum(map(len, re.findall(r"[!?]{2,}", line)))  # one mark ends a sentence
+    if marks > len(words) / 2 and marks > 0.1 * letters or len(words) > LONGEST_HEADING and line.upper() == line != line.lower():
         return "punctuation"
     if line.count("|") + line.count("»") + line.count(" > ") >= 2 and all(len(x) <= LONGEST_MENU_ITEM for x in re.split(r"\||»| > ", line)):
         return "navigation"
-    if len(line) < 300 and BOILERPLATE.search(line.lower()):
+    if len(line) < 300 and sum(len(m[0]) for m in BOILERPLATE.finditer(line.lower())) > len(line.strip()) / 2:
         return "boilerplate"
     if len(words) >= 10 and sum(a == b for a, b in zip(words, words[1:])) > len(words) / 2:
         return "repetition"

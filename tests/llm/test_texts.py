@@ -202,3 +202,25 @@ def test_wrapped_license_notices(spark):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 2, "MIT"), (1, 1, "GPL"), (2, 1, "LGPL"), (3, 0, "BSD"), (5, 1, "MIT")]
     assert next(r.notice for r in found if r.doc_id == 3) == "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+
+
+def test_long_strings_and_many_secrets_take_time_in_proportion(spark):
+    samples = spark.createDataFrame([(i, prose(i)) for i in range(50)], "doc_id long, text string")
+    ratios = secrets.likelihood_ratios(secrets.model_samples(samples))
+    rng = random.Random(8)
+    image = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=400_000))
+    digests = [f"{rng.getrandbits(256):064x}" for _ in range(6000)]
+    texts = [image, " é ".join(digests), "kept 123e4567-e89b-12d3-a456-426614174000 kubernetes-dashboard-7d8b9c AbstractSingletonProxyFactoryBean"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratios)
+    spans = F.array_sort(F.concat("known", "random"))
+    rows = {r.doc_id: r for r in found.select("doc_id", "known", "random", secrets.masked(F.col("text"), spans).alias("masked")).collect()}
+    assert rows[0].masked == "[SECRET]" and rows[2].masked == texts[2]
+    assert [(s.start, s.end) for s in rows[1].known] == [(67 * i, 67 * i + 64) for i in range(6000)] and not rows[1].random
+    assert rows[1].masked == " é ".join(["[SECRET]"] * 6000)
+
+
+def test_ordinary_lines_stay_and_page_furniture_goes():
+    ordinary = ["The minister said on Monday that the new privacy policy would be debated in spring.", "CHAPTER ONE THE RIVER", "Is it true? Yes! Really?"]
+    furniture = ["Home | News | Sport | Weather", "We use cookies to improve your experience on this site.", "Privacy Policy", "© 2020 Example Ltd. All rights reserved.", "### $$$ *** !!!", "Click here to subscribe"]
+    assert [quality.failing_rule(x) for x in ordinary] == [None] * 3
+    assert all(quality.failing_rule(x) for x in furniture), [x for x in furniture if not quality.failing_rule(x)]
