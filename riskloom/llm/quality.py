@@ -16,7 +16,7 @@ SYMBOLS = "#*$%&|<>"
 SPACE = "".join(map(chr, [32, *range(9, 14)]))
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    r"(we|this (web)?site) uses? cookies.*|accept (all )?cookies.*|cookie (policy|settings)|privacy policy|terms of (use|service)|((©|copyright).*)?all rights reserved.*|.*enable javascript.*|skip to (main )?content"
+    r"(we|this (web)?site) uses? cookies.*|accept (all )?cookies.*|cookie (policy|settings)|privacy policy|terms of (use|service)|((©|copyright).*)?all rights reserved.*|(please )?enable javascript.*|skip to (main )?content"
     r"|sign up for our newsletter.*|share on (facebook|twitter)|^click here to.*|log ?in to (read|continue).*|lorem ipsum.*"
 )
 LONGEST_MENU_ITEM = 40
