@@ -11,13 +11,24 @@ from riskloom.operators import drift, shapley
 from riskloom.operators import training as tr
 from riskloom.operators.feature_stages import FeatureStages
 from riskloom.operators.rfm import rfm_metrics
+from riskloom.operators.sampling import first_row_per_key, nulls_last
+from riskloom.operators.scoring import validate_requests
 from riskloom.operators.segments import fit_segments
 from riskloom.plans.eda_jobs import clean_transactions
 from riskloom.plans.extract_jobs import ingest_transaction_extract
 from riskloom.plans.feature_jobs import built_features
 from riskloom.plans.segment_jobs import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_STARTS, labelled_customers
-from riskloom.plans.training_jobs import assemble_training_set, assembled_training_set, trained_models, training_data
+from riskloom.plans.training_jobs import (
+    assemble_training_set,
+    assembled_training_set,
+    best_saved_model,
+    customer_risk_scores,
+    trained_models,
+    training_data,
+)
 from riskloom.schema import FEATURE_COLUMNS, WOE_COLUMNS
+from riskloom.session import Workspace
+from riskloom.sources.tables import read_score_requests
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in WOE_COLUMNS]
 LATER_WINDOW = "2025-04-01T00:00:00Z"
@@ -35,6 +46,38 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.stability_index(fitted, new, bins)
 
 
+def monitor_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's requests, rejections, mean score, and drift from the customers that the models were trained on.
+
+    A request counts once, in the month of its first delivery. The drift of the score and of the
+    feature that moved most are given; a month without valid requests has neither.
+    """
+    customers = customer_risk_scores(spark, data_dir).select("CustomerId", "risk_probability").join(assemble_training_set(spark, data_dir), "CustomerId")
+    ws = Workspace.of(spark, data_dir)
+    model = best_saved_model(spark, data_dir)
+
+    def build():
+        once = first_row_per_key(read_score_requests(spark, data_dir), "request_id", nulls_last("received_at"))
+        checked = validate_requests(once.withColumn("month", F.date_format("received_at", "yyyy-MM")), keep=("request_id", "month"))
+        path = ws.path("monitored_requests")
+        scored = model.transform(checked).withColumn("risk_probability", vector_to_array("probability")[1])
+        scored.select("month", "valid", "risk_probability", *FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
+        return path
+
+    requests = spark.read.parquet(ws.once("monitored_requests", build))
+    watched = [*FEATURE_COLUMNS, "risk_probability"]
+    cuts = drift.upper_cuts(customers, watched, 10)
+    moved = drift.stability_index(customers, requests.where("valid"), {c: drift.bin_of(c, cuts[c]) for c in watched}, by="month")
+    order = F.create_map(*[F.lit(v) for i, c in enumerate(FEATURE_COLUMNS) for v in (c, -i)])
+    is_score = F.col("feature") == "risk_probability"
+    most = F.max(F.when(~is_score, F.struct("psi", order[F.col("feature")].alias("order"), "feature")))
+    drifted = moved.groupBy("month").agg(F.max(F.when(is_score, F.col("psi"))).alias("score_psi"), most.alias("most"))
+    months = requests.groupBy("month").agg(F.count("*").alias("requests"), F.count_if(~F.col("valid")).alias("rejected"),
+                                           F.avg(F.when(F.col("valid"), F.col("risk_probability"))).alias("mean_probability"))
+    return months.join(F.broadcast(drifted), "month", "left").select(
+        "month", "requests", "rejected", "mean_probability", "score_psi", F.col("most.feature").alias("drifted_feature"), F.col("most.psi").alias("feature_psi"))
+
+
 def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature adds to a customer's log-odds under the logistic regression, a row per customer and term."""
     model = trained_models(spark, data_dir)["registry"].load("logistic_regression")

@@ -112,3 +112,25 @@ def test_retraining_judges_both_versions_on_the_same_customers(spark, sf001):
     versions = training_jobs.saved_versions(spark, sf001)
     assert versions.promoted()[1] == (best.model if best.version == "candidate" else max(current.values(), key=lambda r: r.is_best).model)
     assert labelled_customers(spark, joint) != labelled_customers(spark, sf001)
+
+
+def test_months_of_scoring_cover_all_requests(spark, sf001):
+    rows = {r.month: r for r in monitoring_jobs.monitor_scoring(spark, sf001).collect()}
+    checked = scoring_jobs.validate_requests_job(spark, sf001).dropDuplicates(["request_id"])
+    assert sum(r.requests for r in rows.values()) == checked.count()
+    assert sum(r.rejected for r in rows.values()) == checked.where("not valid").count()
+    scores = [r.risk_probability for r in scoring_jobs.score_batch(spark, sf001).collect()]
+    assert sum(r.mean_probability * (r.requests - r.rejected) for r in rows.values()) == pytest.approx(sum(scores))
+    assert all(r.drifted_feature in monitoring_jobs.FEATURE_COLUMNS and r.feature_psi >= 0 and r.score_psi >= 0 for r in rows.values())
+
+
+def test_drift_of_groups_equals_that_of_each_alone(spark):
+    old = spark.createDataFrame([(float(i % 7), "a" if i % 3 else "b") for i in range(50)], "x double, c string")
+    new = spark.createDataFrame([(float(i % 5), "a", i % 2) for i in range(40)] + [(9.0, None, 1)], "x double, c string, g int")
+    bins = {"x": drift.bin_of("x", [1.0, 3.0]), "c": F.col("c")}
+    together = {(r.g, r.feature): r.psi for r in drift.stability_index(old, new, bins, by="g").collect()}
+    assert len(together) == 4
+    for g in (0, 1):
+        for r in drift.stability_index(old, new.where(F.col("g") == g), bins).collect():
+            assert together[g, r.feature] == pytest.approx(r.psi)
+    assert drift.stability_index(old, new.limit(0), bins, by="g").count() == 0

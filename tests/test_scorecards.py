@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.boosting import BoostingFit, boost, staged_log_odds
 from riskloom.operators.power_transform import BoxCox
@@ -115,3 +116,43 @@ def test_one_model_by_name(spark, sf001):
     assert plain.mean_auc is None and plain.best_params == {"c": 1.0}
     with pytest.raises(ValueError, match="unknown model"):
         training_jobs.tune_and_evaluate(spark, sf001, "svm")
+
+
+def test_scorecard_points_add_up_to_the_score(spark, sf001):
+    rows = scorecard_jobs.build_scorecard(spark, sf001).collect()
+    base = next(r.points for r in rows if r.feature == "base")
+    of_feature = collections.defaultdict(list)
+    for r in rows:
+        of_feature[r.feature].append(r)
+    assert len(of_feature) == 16
+    for found in of_feature.values():
+        slopes = [r.points / r.woe for r in found if r.woe]
+        assert all(s == pytest.approx(slopes[0]) for s in slopes)
+
+    def points(customer):
+        total = base
+        for feature, found in of_feature.items():
+            for r in found if feature != "base" else []:
+                x = customer[feature]
+                if r.category is not None:
+                    total += r.points if str(x) == r.category else 0
+                elif (r.lower is None or x > r.lower + 1e-9 * abs(r.lower)) and (r.upper is None or x <= r.upper + 1e-9 * abs(r.upper)):
+                    total += r.points
+        return total
+
+    scores = {r.CustomerId: r for r in scorecard_jobs.scorecard_scores(spark, sf001).collect()}
+    customers = scorecard_jobs.raw_customer_features(spark, sf001).collect()
+    assert len(customers) == len(scores) == training_jobs.assemble_training_set(spark, sf001).count()
+    for c in customers:
+        found = scores[c.CustomerId]
+        assert found.score == pytest.approx(points(c))
+        assert found.score == pytest.approx(600 - 50 * math.log2(19 * found.probability / (1 - found.probability)))
+    unseen = [scores[r.CustomerId] for r in training_jobs.training_data(spark, sf001).test.select("CustomerId").collect()]
+    quality = scorecard_jobs.scorecard_quality(spark, sf001).first()
+    assert quality.rows == len(unseen)
+    assert quality.accuracy == pytest.approx(sum((r.probability > 0.5) == r.is_high_risk for r in unseen) / len(unseen))
+    # A later session scores new customers with what was saved; an unseen category has no points.
+    new = spark.createDataFrame([customers[0]], scorecard_jobs.raw_customer_features(spark, sf001).schema).withColumn("ChannelId", F.lit("new"))
+    lost = next((r.points for r in of_feature["ChannelId"] if r.category == customers[0].ChannelId), 0)
+    score = scorecard_jobs.saved_scorecard(spark, sf001).score(new, ["ChannelId"]).first()
+    assert score.ChannelId == "new" and score.score == pytest.approx(scores[customers[0].CustomerId].score - lost)
