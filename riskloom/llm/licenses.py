@@ -66,9 +66,11 @@ class Model(NamedTuple):
 
 
 def sample_paragraphs(docs: DataFrame, most: int = 2000, text_col: str = "text") -> list[str]:
-    """At most ``most`` distinct paragraphs, chosen by hash, as examples of ordinary text."""
-    found = docs.select(F.explode(F.split(text_col, "\n")).alias("p")).where("length(p) between 1 and 2000")
-    return [r.p for r in found.select("p", F.xxhash64("p").alias("h")).where("pmod(h, 64) = 0").distinct().orderBy("h").limit(most).collect()]
+    """About ``most`` distinct paragraphs, or all if there are fewer, chosen by hash as examples of ordinary text."""
+    found = docs.select(F.explode(F.split(text_col, "\n")).alias("p")).where("length(p) between 1 and 2000").withColumn("h", F.xxhash64("p"))
+    n = found.agg(F.approx_count_distinct("h")).first()[0]
+    chosen = found.where(F.pmod("h", F.lit(max(1, n))) < most).select("p").distinct()
+    return sorted(r.p for r in chosen.collect())
 
 
 def train(ordinary: list[str], templates: list[tuple[str, str]] = TEMPLATES, steps: int = 400, l1: float = 2e-4) -> Model:
