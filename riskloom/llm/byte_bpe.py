@@ -140,7 +140,8 @@ def encode_piece(vocabulary: Vocabulary, piece: bytes) -> list[int]:
 @functools.lru_cache(maxsize=2)
 def _word_cache(ranks: bytes, pattern: str) -> tuple[WordCache, Vocabulary]:
     vocabulary, split = Vocabulary.parse(ranks), regex.compile(pattern)
-    encode_words = lambda words: ([i for piece in split.findall(word) for i in encode_piece(vocabulary, piece.encode())] for word in words)
+    encode = lambda word: [i for piece in split.findall(word) for i in encode_piece(vocabulary, piece.encode())]
+    encode_words = lambda words: [np.array(encode(word), "<u4").tobytes() for word in words]
     return WordCache(encode_words, most=400_000), vocabulary  # about 130 MB when full
 
 
@@ -151,7 +152,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, _ = _word_cache(ranks.value, pattern)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([cache.encode(t or "") for t in batch.column(1).to_pylist()], pa.binary())], names=["doc_id", "ids"])
+            ids = list(cache.encode(text.as_py() or "" for text in batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc_id long, ids binary")
 
