@@ -19,6 +19,8 @@ from riskloom.llm.components import components
 from riskloom.llm.storage import stored
 
 BLOCK = 1000
+#: Parts in which the copies of one vector are merged, so that no task gets all of them.
+COPY_SLICES = 64
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -63,18 +65,18 @@ def _hash(tables: int, depth: int, seed: int):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_size: dict[int, list] = {}
-            for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for vec_id, vector, weight in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 if vector.is_valid and len(vector) and not vector.values.null_count:
                     x = vector.values.to_numpy(zero_copy_only=False)
                     if np.isfinite(x).all() and (most := np.abs(x).max()) > 0:
                         x = x / most
-                        by_size.setdefault(len(x), []).append((vec_id, x / np.linalg.norm(x)))
+                        by_size.setdefault(len(x), []).append((vec_id, x / np.linalg.norm(x), weight))
             for size, rows in by_size.items():
                 units = np.array([r[1] for r in rows])
                 codes = bucket_codes(units, tables, depth, seed)
-                columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array(np.full(len(rows), size), pa.int32())]
+                columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64()), pa.array(np.full(len(rows), size), pa.int32())]
                 columns += [pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (x.size // len(rows)), x.ravel()) for x in (units, codes)]
-                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "size", "unit", "codes"])
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "weight", "size", "unit", "codes"])
 
     return hashed
 
@@ -96,7 +98,7 @@ def _compare(least: float, tables: int, depth: int):
     """Link the members of each bucket; rows come sorted by bucket, and a bucket may go on in the next batch."""
 
     def links(rows: pa.Table) -> pa.RecordBatch:
-        ids, t, own, s, same = (rows[c].to_numpy() for c in ("vec_id", "t", "own", "s", "same"))
+        ids, weight, t, own, s, same = (rows[c].to_numpy() for c in ("vec_id", "weight", "t", "own", "s", "same"))
         flat = lambda c: rows[c].combine_chunks().flatten().to_numpy()
         edges = np.append(np.flatnonzero(_new_group(rows)), len(ids))
         i, j = _pairs_within(edges[:-1], np.diff(edges), flat("unit").reshape(len(ids), -1), least)
@@ -119,7 +121,9 @@ def _compare(least: float, tables: int, depth: int):
             np.minimum.at(root, j, low)
             if (root == before).all():
                 break
-        n = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        n = np.zeros(len(ids), np.int64)
+        np.add.at(n, i, weight[j])
+        np.add.at(n, j, weight[i])
         return pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (ids, n, root)], names=["vec_id", "n", "root"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +164,19 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 8, depth
     meet in some table; a component's id is the smallest id that links reach, and
     that vector is kept. Vectors that are null, empty or zero, or that hold nulls,
     infinities or NaN, are linked with nothing, and so are vectors of different
-    lengths. Rows that repeat an id are one vector, the smallest of them. More
+    lengths. Rows that repeat an id are one vector, the smallest of them. Equal
+    vectors are compared as one that counts as often as it occurs. More
     ``tables`` find more pairs; more ``depth`` makes smaller buckets and suits
     larger tables.
     """
     vectors = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     unique = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    filed = stored(unique.mapInArrow(_hash(tables, depth, seed), "vec_id long, size int, unit array<double>, codes array<long>"), "filed")
+    # two hashes of 64 bits tell vectors apart
+    equal = {"h": F.xxhash64("vector"), "g": F.xxhash64(F.lit(1), "vector"), "part": F.expr(f"pmod(xxhash64(vec_id), {COPY_SLICES})")}
+    unique = unique.withColumns(equal)
+    merged = stored(unique.groupBy(*equal).agg(F.min("vec_id").alias("first"), F.count("*").alias("weight")), "merged")
+    distinct = unique.join(merged.select(F.col("first").alias("vec_id"), "weight"), "vec_id").select("vec_id", "vector", "weight")
+    filed = stored(distinct.mapInArrow(_hash(tables, depth, seed), "vec_id long, weight long, size int, unit array<double>, codes array<long>"), "filed")
     key = ["size", "t", "bucket"]
     entries = filed.select("vec_id", "size", F.posexplode("codes").alias("place", "bucket"))
     entries = entries.select("vec_id", "size", F.expr(f"place div {depth + 1}").cast("int").alias("t"), "bucket", (F.col("place") % (depth + 1) == 0).alias("own"))
@@ -174,11 +184,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 8, depth
     # a full bucket is cut into slices, and each pair of slices is one piece of work
     met = entries.join(counts.select(*key, F.expr(f"n div {BLOCK} + 1").alias("slices")), key).withColumn("s", F.expr("pmod(xxhash64(vec_id), slices)"))
     met = met.withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)"))).withColumn("x", F.least("s", "other")).withColumn("y", F.greatest("s", "other"))
-    met = met.drop("other", "slices").withColumn("same", F.expr("x = y")).join(filed.select("vec_id", "unit", "codes"), "vec_id")
+    met = met.drop("other", "slices").withColumn("same", F.expr("x = y")).join(filed.select("vec_id", "weight", "unit", "codes"), "vec_id")
     met = met.repartition(*GROUP).sortWithinPartitions(*GROUP)
     found = stored(met.mapInArrow(_compare(least, tables, depth), "vec_id long, n long, root long"), "links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    joined = vectors.select("vec_id").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
+    links = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    linked = filed.select("vec_id", "weight").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    linked = linked.select(F.col("vec_id").alias("first"), (F.col("weight") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    members = merged.drop("weight").join(linked, "first").drop("first")
+    members = unique.select("vec_id", *equal).join(members, list(equal)).select("vec_id", "n_links", "component_id")
+    joined = vectors.select("vec_id").join(members, "vec_id", "left")
+    component = F.coalesce("component_id", "vec_id")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

@@ -46,6 +46,19 @@ def test_links_match_brute_force(spark, monkeypatch, block):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_equal_vectors_count_as_often_as_they_occur(spark):
+    """Thousands of copies are not compared with each other, but each is linked with all others and with near ones."""
+    random = np.random.default_rng(4)
+    base = random.normal(size=48)
+    near = [base + random.normal(size=48) * 0.01 for _ in range(3)]
+    rows = [(10 + i, base.tolist()) for i in range(5000)] + [(i, v.tolist()) for i, v in enumerate(near)] + [(5, (-base).tolist()), (6, [0.0] * 48), (7, [0.0] * 48), (10, base.tolist()), (None, base.tolist())]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)).collect()
+    assert len(got) == len(rows)
+    linked = [r for r in got if r.vec_id is not None and (r.vec_id >= 10 or r.vec_id < 3)]
+    assert {(r.n_links, r.component_id) for r in linked} == {(5002, 0)}
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got if r.vec_id in (5, 6, 7)} == {(i, 0, i, True) for i in (5, 6, 7)}
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
