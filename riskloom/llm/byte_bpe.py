@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: In longer pieces, all prefixes are worked out in order; in shorter ones only those that the last token leads to.
 LONG_PIECE = 200
 
+#: Rows that are decoded at a time; what they decode to takes several times the memory of their ids.
+DECODED_ROWS = 200
+
 
 class Vocabulary:
     """Tokens with their ranks, and what follows from them: which tokens can stand side by side."""
@@ -164,9 +167,15 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Vocabulary.parse(ranks.value).tokens
+        decimal = {rank: str(rank) for rank in tokens}
         for batch in batches:
-            lists = [np.frombuffer(x or b"", "<u4").tolist() for x in batch.column(1).to_pylist()]
-            decoded = pa.array([b"".join(map(tokens.__getitem__, ids)) for ids in lists], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), decoded, pa.array([",".join(map(str, ids)) for ids in lists], pa.string())], names=["doc_id", "ids", "decoded", "id_list"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                decoded, written = [], []
+                for row in part.column(1):
+                    ids = np.frombuffer(row.as_py() or b"", "<u4").tolist()
+                    decoded.append(b"".join(map(tokens.__getitem__, ids)))
+                    written.append(",".join(map(decimal.__getitem__, ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary()), pa.array(written, pa.string())], names=["doc_id", "ids", "decoded", "id_list"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary, id_list string")
