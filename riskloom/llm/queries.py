@@ -75,7 +75,8 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = secrets.find_secrets(docs, secrets.likelihood_ratios(secrets.model_samples(docs)))
     kinds = [f.kind for f in secrets.FORMS]
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+    # A second parameter of the lambda, even one with a default, would receive the span's index.
+    counts = [F.size(F.filter("known", lambda s: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(kinds)]
     names = [*kinds, "random"]
     return found.select("doc_id", *counts, F.sha2(secrets.described(F.col("known"), names).cast("binary"), 256).alias("base_sha256"), secrets.described(F.concat("known", "random"), names).alias("spans"))
 

@@ -108,6 +108,14 @@ def test_found_secrets(spark, sf001, texts):
         assert set(filter(None, written.split(","))) <= set(row.spans.split(","))
 
 
+def test_secrets_are_counted_wherever_they_stand(spark, tmp_path):
+    """Any number of secrets in any order; all of them are made up for this test."""
+    texts = ["f" * 32, "token=abcdefgh token=abcdefgh", f"{'0' * 40} AKIA{'B' * 12} password: hunter2hunter2", "AKIA" + "C" * 12, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.found_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in got] == [(0, 0, 1), (2, 0, 0), (1, 1, 1), (0, 1, 0), (0, 0, 0)]
+
+
 def test_identified_languages(spark, sf001, texts):
     """Nearly all labels that the model has not seen are predicted."""
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
