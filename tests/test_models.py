@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import segments as sg
 from riskloom.operators import training as tr
 from riskloom.operators.boosting import BoostingFit, boost, staged_log_odds
-from riskloom.operators.forests import grid_probabilities, saved_forest
+from riskloom.operators.forests import grid_probabilities, held_out_probabilities, saved_forest
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.row_blocks import Block, HeldRows, SpreadRows, row_blocks
 
@@ -147,6 +147,24 @@ def test_forest_grid_holds_the_whole_forest(spark, tmp_path):
         data.release()
 
 
+def test_forests_do_not_depend_on_how_rows_are_spread(spark):
+    _, df = _frame(spark, n=300, rule="xor")
+    data = tr.TrainingData(df, FEATS, "CustomerId", "y")
+    try:
+        learner = tr.random_forest({"n_estimators": 9}, 42, data.edges)
+        one, other = (learner.fit(rows).forest(spark) for rows in (data.train, data.train.repartition(5, "features")))
+        assert all(np.array_equal(a, b) for a, b in zip(one.nodes, other.nodes))
+        # The rows of a fold are scored by the forest that never saw them.
+        points = [(9, None), (4, 3)]
+        found = held_out_probabilities(data.train, data.edges, points, 5, 42).where("fold = 2").collect()
+        left_out = learner.fit(data.train.where("fold <> 2")).forest(spark)
+        x = np.array([r["features"].toArray() for r in data.train.where("fold = 2").collect()])
+        for i, p in enumerate(grid_probabilities(left_out, x, points).T):
+            assert np.allclose(sorted(r["score"] for r in found if r["point"] == i), sorted(p), atol=1e-5)
+    finally:
+        data.release()
+
+
 def test_model_registry_round_trip(spark, tmp_path):
     _, df = _frame(spark)
     data = tr.TrainingData(df, FEATS, "CustomerId", "y")
