@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import parse_utc_text
 from riskloom.operators import features, training
 from riskloom.operators.scoring import validate_requests
 from riskloom.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS
@@ -96,3 +97,11 @@ def test_request_ids_are_forgotten_after_their_span(spark, table, tmp_path):
         return query.lastProgress["stateOperators"][0]["numRowsTotal"]
 
     assert remembered_ids("1 hour", "long") == 3 and remembered_ids("0 seconds", "short") == 0
+
+
+def test_times_are_read_with_one_match_per_row(spark):
+    # Odd times, made up for this test.
+    texts = ["2025-02-28T23:59:58Z", "2025-02-30T00:00:00Z", "2025-02-28T24:00:00Z", "x2025-02-28T23:59:58Z", "2025-02-28 23:59:58", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_utc_text("t").cast("string").alias("read"))
+    assert [r["read"] for r in rows.collect()] == ["2025-02-28 23:59:58", *[None] * 6]
+    assert "regexp_extract" not in rows._jdf.queryExecution().optimizedPlan().toString()
