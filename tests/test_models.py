@@ -206,3 +206,20 @@ def test_kmeans_recovers_separated_groups(spark):
         d = [sum((a - b) ** 2 for a, b in zip(z, c)) for c in model.centroids]
         assert r["Cluster"] == int(np.argmin(d))
     assert math.isfinite(model.cost)
+
+
+def test_boosting_adds_up_only_the_smaller_part_of_a_split(monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(400, 2))
+    y = (x[:, 0] > 0.8).astype(float)
+    added, bincount = [], np.bincount
+
+    def counted(cells, weights=None, minlength=0):
+        if weights is not None:
+            added.append(len(cells))
+        return bincount(cells, weights, minlength)
+
+    monkeypatch.setattr(np, "bincount", counted)
+    edges = [sorted(np.quantile(c, np.arange(1, 20) / 20)) for c in x.T]
+    tree = boost(HeldRows([Block(x, y, np.ones(400, int))]), edges, [BoostingFit(0.1, 2)], 1)[0].trees[0]
+    assert sum(added) == 2 * 2 * (400 + min(tree.rows[0, 1:3]))  # two sums for each of two features
