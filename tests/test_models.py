@@ -223,3 +223,20 @@ def test_boosting_adds_up_only_the_smaller_part_of_a_split(monkeypatch):
     edges = [sorted(np.quantile(c, np.arange(1, 20) / 20)) for c in x.T]
     tree = boost(HeldRows([Block(x, y, np.ones(400, int))]), edges, [BoostingFit(0.1, 2)], 1)[0].trees[0]
     assert sum(added) == 2 * 2 * (400 + min(tree.rows[0, 1:3]))  # two sums for each of two features
+
+
+def test_a_search_makes_its_scores_once(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def scores(data, points, folds, seed):
+        def score(batches):
+            for batch in batches:
+                made.add(batch.num_rows)
+                yield batch
+
+        rows = [(0, k, float(i % 2), (i % 7) / 7) for k in (1, 2) for i in range(20)]
+        return spark.createDataFrame(rows, "point long, fold long, label double, score double").mapInArrow(score, "point long, fold long, label double, score double")
+
+    monkeypatch.setitem(tr._SEARCHES, "logistic_regression", scores)
+    assert tr.cross_validate(None, "logistic_regression", [{"c": 1.0}], 2)[0] is not None
+    assert made.value == 40
