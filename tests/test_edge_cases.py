@@ -11,6 +11,7 @@ from riskloom.operators import features, training
 from riskloom.operators.scoring import validate_requests
 from riskloom.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS
 from riskloom.sources.csv_extract import parse_extract_lines
+from riskloom.sources.tables import read_table
 from riskloom.streaming import score_stream
 
 
@@ -105,3 +106,12 @@ def test_times_are_read_with_one_match_per_row(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_utc_text("t").cast("string").alias("read"))
     assert [r["read"] for r in rows.collect()] == ["2025-02-28 23:59:58", *[None] * 6]
     assert "regexp_extract" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_task_reads_little_of_a_large_table(spark, tmp_path):
+    spark.range(0, 5_000_000, 1, 8).select(F.rand(3).alias("x")).write.parquet(f"{tmp_path}/wide.parquet")  # 40 MB
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert read_table(spark, str(tmp_path), "wide").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
