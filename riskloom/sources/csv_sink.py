@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows of a file at most. A file is read by one task, since quoted fields may hold line breaks.
+ROWS_PER_FILE = 250_000
+
+
 def _plain_number(c: Column, dtype: T.DataType) -> Column:
     """Numbers as plain decimal text (never exponent notation); NaN and NULL as missing."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -34,6 +38,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "").option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .csv(path))
     schema = ", ".join(f"`{c}` string" for c in df.columns)
     written = (df.sparkSession.read.schema(schema).option("header", True).option("multiLine", True)

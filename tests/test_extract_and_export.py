@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from riskloom.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from riskloom.sources import csv_sink
 from riskloom.sources.csv_extract import HEADER, parse_extract_lines
 from riskloom.sources.csv_files import read_csv_files
 from riskloom.sources.csv_sink import export_csv
@@ -125,3 +126,11 @@ def test_csv_files_keep_odd_text_and_numbers(spark, tmp_path):
     got = read_csv_files(spark, f"{tmp_path}/csv").select("ProductCategory", "Amount").collect()
     expected = list(zip(texts[:5] + [None] * 3, amounts[:5] + [None, 0.0, None]))
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_csv_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_sink, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 45, 1, 1).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields])
+    assert export_csv(rows, f"{tmp_path}/csv").first()["rows_written"] == 45
+    sizes = [len(spark.read.csv(str(f), header=True).collect()) for f in tmp_path.glob("csv/part-*.csv")]
+    assert sorted(sizes) == [5, 10, 10, 10, 10]
