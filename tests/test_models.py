@@ -240,3 +240,29 @@ def test_a_search_makes_its_scores_once(spark, monkeypatch):
     monkeypatch.setitem(tr._SEARCHES, "logistic_regression", scores)
     assert tr.cross_validate(None, "logistic_regression", [{"c": 1.0}], 2)[0] is not None
     assert made.value == 40
+
+
+def test_boosting_works_out_gradients_once_per_tree(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 2))
+    y = (x[:, 0] * x[:, 1] > 0).astype(float)
+    made, exp = [], np.exp
+
+    def counted(values):
+        made.append(len(values))
+        return exp(values)
+
+    monkeypatch.setattr(np, "exp", counted)
+    edges = [sorted(np.quantile(c, np.arange(1, 20) / 20)) for c in x.T]
+    fold = np.arange(400) % 4 + 1
+    boost(HeldRows([Block(x, y, fold)]), edges, [BoostingFit(0.1, 3, left_out=1)], 2)
+    assert made == [300, 300]  # only the rows that the fit uses
+
+
+def test_small_data_are_scored_in_all_tasks(spark):
+    data = tr.TrainingData(_frame(spark)[1], ["x1", "x2"], "CustomerId", "y")
+    scores = tr._held_out_scores(data, {k: lambda x: x[:, :1] for k in range(1, 6)})
+    assert data.blocks.getNumPartitions() == 1
+    assert scores.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert scores.count() == data.n_train
+    data.release()
