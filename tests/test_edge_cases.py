@@ -10,6 +10,7 @@ from riskloom.functions.columns import parse_utc_text
 from riskloom.operators import features, training
 from riskloom.operators.scoring import validate_requests
 from riskloom.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS
+from riskloom.session import configure
 from riskloom.sources.csv_extract import parse_extract_lines
 from riskloom.sources.tables import read_table
 from riskloom.streaming import score_stream
@@ -115,3 +116,12 @@ def test_a_task_reads_little_of_a_large_table(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "wide").rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_task_takes_over_little_of_a_large_shuffle(spark):
+    digests = spark.range(0, 3_000_000, 1, 8).select(F.unhex(F.sha2(F.col("id").cast("string"), 512)).alias("digest"))  # 190 MB
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        assert configure(spark) and digests.distinct().rdd.getNumPartitions() >= 12
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
