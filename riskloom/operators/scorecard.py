@@ -14,6 +14,7 @@ from riskloom.operators.drift import SMALLEST_SHARE, bin_of, cuts_below, upper_c
 from riskloom.operators.features import WoeEncoder, WoeEncoderModel
 from riskloom.operators.logistic import LinearFit, fit_logistic
 from riskloom.operators.row_blocks import fit_all, row_blocks
+from riskloom.session import shared_folder
 from riskloom.sources.state import read_params, write_params
 
 START_BINS = 20
@@ -109,7 +110,9 @@ class Scorecard:
         features = [*numeric, *categories]
         cuts = {c: [b.upper for b in bins[:-1]] for c, bins in risk_bins(customers, numeric, label).items()}
         binned = cls._binned(customers, cuts, features)
-        woe = WoeEncoder(features, label).fit(binned)
+        shared_folder(customers.sparkSession)  # where checkpoints go
+        # Every feature is encoded from this small table, which would otherwise be counted anew for each of them.
+        woe = WoeEncoderModel(WoeEncoder(features, label).fit(binned).table.checkpoint(eager=True), features)
         rows = VectorAssembler(inputCols=features, outputCol="features").transform(woe.transform(binned))
         parts = max(1, -(-customers.count() // ROWS_PER_PARTITION))
         rows = rows.select(key, "features", F.col(label).alias("label"), F.lit(0).alias("fold")).repartition(parts, key).sortWithinPartitions(key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.boosting import BoostingFit, boost, staged_log_odds
 from riskloom.operators.power_transform import BoxCox
 from riskloom.operators.row_blocks import Block, HeldRows
-from riskloom.operators.scorecard import monotone_bins
+from riskloom.operators.scorecard import Scorecard, monotone_bins
 from riskloom.operators.shapley import leaves, shapley_values
 from riskloom.plans import monitoring_jobs, scorecard_jobs, training_jobs
 
@@ -156,3 +156,12 @@ def test_scorecard_points_add_up_to_the_score(spark, sf001):
     lost = next((r.points for r in of_feature["ChannelId"] if r.category == customers[0].ChannelId), 0)
     score = scorecard_jobs.saved_scorecard(spark, sf001).score(new, ["ChannelId"]).first()
     assert score.ChannelId == "new" and score.score == pytest.approx(scores[customers[0].CustomerId].score - lost)
+
+
+def test_a_scorecard_counts_its_bins_once(spark):
+    customers = spark.range(400).select(
+        F.col("id").cast("string").alias("CustomerId"), (F.col("id") % 40).cast("double").alias("amount"), F.concat(F.lit("c"), F.col("id") % 3).alias("channel"),
+        (F.col("id") % 40 + F.col("id") % 7 > 25).cast("int").alias("bad"))
+    card = Scorecard.fit(customers, ["amount"], ["channel"], "CustomerId", "bad")
+    assert "Aggregate" not in card.woe.table._jdf.queryExecution().optimizedPlan().toString()
+    assert card.score(customers, ["CustomerId"]).count() == 400
