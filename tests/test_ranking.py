@@ -61,3 +61,16 @@ def test_top_k_per_group(spark):
     expected = sorted([r for r in rows if r[0] == "x"], key=lambda r: (-r[2], r[1]))[:3]
     assert [got[("x", i)] for i in (1, 2, 3)] == [r[1] for r in expected]
     assert got[("y", 1)] == "only" and ("y", 2) not in got
+
+
+def test_quantiles_read_the_values_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    values = spark.range(1000).select(F.col("id").cast("double").alias("v")).mapInArrow(counted, "v double")
+    assert exact_quantiles(values, "v", [0.5]).first()["q0"] == 499.5
+    assert read.value == 1000
