@@ -3,7 +3,11 @@
 from pyspark.sql import functions as F
 
 from riskloom.operators.segments import fraud_by_label
-from riskloom.plans.segment_jobs import proxy_label_check
+from riskloom.operators.training import path_exists
+from riskloom.plans.eda_jobs import clean_transactions
+from riskloom.plans.segment_jobs import label_customers, proxy_label_check
+from riskloom.plans.training_jobs import training_data
+from riskloom.session import Workspace
 from riskloom.sources.tables import read_transactions
 
 
@@ -20,3 +24,16 @@ def test_label_check_covers_all_transactions(spark, sf001):
     expected = transactions.agg(F.count_distinct("CustomerId"), F.count("*"), F.sum("FraudResult")).first()
     got = proxy_label_check(spark, sf001).agg(F.sum("customers"), F.sum("transactions"), F.sum("fraud_transactions")).first()
     assert tuple(got) == tuple(expected)
+
+
+def test_training_writes_what_it_reads_again_and_no_labelled_transactions(spark, sf001):
+    kept = Workspace.of(spark, sf001)
+    new = Workspace.renew(spark, sf001)
+    try:
+        data = training_data(spark, sf001)
+        assert "Window" not in data.all._jdf.queryExecution().analyzed().toString()
+        assert not path_exists(spark, new.path("labelled_transactions"))
+        assert label_customers(spark, sf001).count() == clean_transactions(spark, sf001).count()
+        assert path_exists(spark, new.path("labelled_transactions"))
+    finally:
+        Workspace.restore(spark, sf001, kept)

@@ -266,3 +266,11 @@ def test_small_data_are_scored_in_all_tasks(spark):
     assert scores.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert scores.count() == data.n_train
     data.release()
+
+
+def test_cluster_runs_keep_their_vectors(spark, monkeypatch):
+    fit, cached = sg.KMeans.fit, []
+    monkeypatch.setattr(sg.KMeans, "fit", lambda self, points: cached.append(points.storageLevel.useMemory) or fit(self, points))
+    rfm = spark.createDataFrame([(f"c{i}", i % 3 * 50 + i, i % 3 + 1, float(i)) for i in range(60)], "CustomerId string, Recency long, Frequency long, Monetary double")
+    sg.fit_segments(rfm, starts=2)
+    assert cached == [False, False]  # of a cached table, a run would decode the rows in every round
